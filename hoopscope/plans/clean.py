@@ -33,6 +33,11 @@ def clean_plays(raw_plays: DataFrame) -> DataFrame:
     every row before substitutions and unidentified team rows are dropped;
     the lineups also see the dropped rows.  Games never affect each other.
     """
-    return (lineups(coded_plays(raw_plays))
+    return clean_from_coded(coded_plays(raw_plays))
+
+
+def clean_from_coded(coded: DataFrame) -> DataFrame:
+    """Clean plays of already coded plays (see ``coded_plays``)."""
+    return (lineups(coded)
             .withColumnRenamed("actor", "player")
             .select(*CLEAN_PLAY_COLUMNS))

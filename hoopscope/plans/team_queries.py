@@ -130,3 +130,57 @@ def focus_team(spark: SparkSession, folder: str, tournament_id: str | None = Non
         tournament_id, team_name = default_focus(ratings)
     return tm.focus_team(ratings, tournament_id, team_name).select(
         "tournament_id", "team_name", "is_focus")
+
+
+def team_report(team_stats: DataFrame, tournament_id: str, team_name: str) -> dict[str, DataFrame]:
+    """Tables of the team report: the focus team's tournament, with the team flagged.
+
+    ``efficiency`` and ``pace`` rank every team of the tournament;
+    ``shot_mix`` holds attempt shares taken and allowed; ``versus_league``
+    compares the focus team's shot mix and Four Factors with the
+    tournament's average team.  League figures use every team before the
+    focus filter is applied.
+    """
+    ratings = tm.team_ratings(team_stats)
+    in_tournament = F.col("tournament_id") == F.lit(tournament_id)
+
+    def flagged(df: DataFrame) -> DataFrame:
+        return tm.focus_team(df.where(in_tournament), tournament_id, team_name)
+
+    comparison = tm.versus_league(tm.team_metrics(team_stats))
+    return {
+        "efficiency": flagged(tm.efficiency_table(ratings).join(
+            tm.min_max_scale(ratings), tm.KEY)),
+        "pace": flagged(tm.pace_ranking(ratings)),
+        "shot_mix": flagged(tm.shot_mix(team_stats)),
+        "versus_league": comparison.where(in_tournament & (F.col("team_name") == F.lit(team_name))),
+    }
+
+
+def team_scouting_report(spark: SparkSession, folder: str, tournament_id: str | None = None,
+                         team_name: str | None = None) -> DataFrame:
+    """The focus team's report as one long table: section, metric, value, league mean, rank.
+
+    Sections: ``efficiency`` (oer, der, net; rank by net), ``pace`` (poss,
+    pace; rank by pace) and ``versus_league`` (shot mix and Four Factors
+    with the league mean and the percentage difference).
+    """
+    stats = _team_stats(spark, folder)
+    if tournament_id is None or team_name is None:
+        tournament_id, team_name = default_focus(tm.team_ratings(stats))
+    report = team_report(stats, tournament_id, team_name)
+    null = F.lit(None).cast("double")
+
+    def ranked(section: str, df: DataFrame, metrics: list[str]) -> DataFrame:
+        long = df.where("is_focus").unpivot(
+            [*tm.KEY, "rank"], metrics, "metric", "value")
+        return long.select(*tm.KEY, F.lit(section).alias("section"), "metric",
+                           F.col("value").cast("double").alias("value"),
+                           null.alias("league_mean"), null.alias("pct_vs_league"), "rank")
+
+    versus = report["versus_league"].select(
+        *tm.KEY, F.lit("versus_league").alias("section"), "metric", "value", "league_mean",
+        "pct_vs_league", F.lit(None).cast("int").alias("rank"))
+    return (ranked("efficiency", report["efficiency"], ["oer", "der", "net"])
+            .unionByName(ranked("pace", report["pace"], ["poss", "pace"]))
+            .unionByName(versus))

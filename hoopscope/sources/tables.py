@@ -11,3 +11,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Projections and filters applied afterwards reach the Parquet scan.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table this package wrote, under its declared schema.
+
+    Declaring the schema keeps partition columns such as ``tournament_id``
+    as text even when their values look like numbers.
+    """
+    return spark.read.schema(schema).parquet(path)
