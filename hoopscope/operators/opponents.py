@@ -119,6 +119,12 @@ def opponent_box_score(kept_plays: DataFrame, participants: DataFrame,
     """
     counts = (kept_plays.groupBy("tournament_id", "game_id", "side", "action_code")
               .agg(F.count(F.lit(1)).alias("n")))
+    return opponent_box_from_counts(counts, participants, team_box)
+
+
+def opponent_box_from_counts(counts: DataFrame, participants: DataFrame,
+                             team_box: DataFrame) -> DataFrame:
+    """Opponent box score from per-game counts (tournament_id, game_id, side, action_code, n)."""
     against = _against(counts, participants)
     per_team = against.groupBy("tournament_id", "team_name", "action_code").agg(
         F.sum("n").alias("n"))
