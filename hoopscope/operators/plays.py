@@ -1,9 +1,9 @@
 """Play-by-play cleaning: captures, order, codes, sides, scores and shooting fouls.
 
-Every step is keyed by game.  The plays are hash-partitioned by ``game_id``
-once, in :func:`latest_captures`; every later window is partitioned by the
-game (or by game and period, which the same partitioning satisfies), so the
-whole cleaning runs without another shuffle.
+Every step is keyed by game.  After exact copies are combined away, the
+plays are hash-partitioned by ``game_id`` once, in :func:`latest_captures`;
+every later window is partitioned by the game (or by game and period, which
+the same partitioning satisfies), so the cleaning needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -24,15 +24,22 @@ def latest_captures(raw_plays: DataFrame) -> DataFrame:
     ``fetched_at`` survive; rows equal in (game_id, button_idx, row_idx,
     fetched_at) are copies, so one of each is kept.  Different pages of a
     game may come from different captures.
+
+    Copies are removed first, by an aggregate that combines them on the
+    map side, so even a huge group of copies never reaches one task whole.
+    The remaining rows are then hash-partitioned by game once; the page
+    window and every later per-game step reuse that partitioning.
     """
+    # Rows equal in (game_id, button_idx, row_idx, fetched_at) are whole
+    # copies, so distinct rows are distinct keys; grouping on every column
+    # keeps the aggregate a hash aggregate with no value buffer.
+    distinct_rows = raw_plays.select(*RAW_PLAY_COLUMNS).distinct()
     page = Window.partitionBy("game_id", "button_idx")
     return (
-        raw_plays.select(*RAW_PLAY_COLUMNS)
-        .repartition("game_id")
+        distinct_rows.repartition("game_id")
         .withColumn("_page_latest", F.max("fetched_at").over(page))
         .where(F.col("fetched_at") == F.col("_page_latest"))
         .drop("_page_latest")
-        .dropDuplicates(["game_id", "button_idx", "row_idx"])
     )
 
 

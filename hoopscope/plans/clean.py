@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hoopscope.operators.lineups import backfill_lineups, track_lineups
+from hoopscope.operators.lineups import track_lineups
 from hoopscope.operators.plays import code_plays, latest_captures
 
 CLEAN_PLAY_COLUMNS = [
@@ -23,7 +23,7 @@ def coded_plays(raw_plays: DataFrame) -> DataFrame:
 
 def lineups(coded: DataFrame) -> DataFrame:
     """Backfilled lineups of the kept plays, with the columns clean plays need."""
-    return backfill_lineups(track_lineups(coded, carry=_CARRY))
+    return track_lineups(coded, carry=_CARRY, backfill=True)
 
 
 def clean_plays(raw_plays: DataFrame) -> DataFrame:
