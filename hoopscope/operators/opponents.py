@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopscope.functions.actions import action_code
 from hoopscope.schemas import OPP_COUNTERS
 
 
@@ -138,3 +139,51 @@ def performance_index(opponent_box: DataFrame) -> DataFrame:
         pir_expr("opp_").cast("bigint").alias("pir"),
         pir_expr("opp_", blka=True).cast("bigint").alias("pir_standard"),
     )
+
+
+def latest_page_counts(raw_plays: DataFrame) -> DataFrame:
+    """Plays per latest page capture, side and action code, straight from raw rows.
+
+    Rows are grouped by page capture (game_id, button_idx, fetched_at),
+    team names, side and action code, collecting the set of ``row_idx``:
+    copies of a row share it, so the set size counts each row once, and the
+    sets are built on the map side, so the raw rows never shuffle.  Only the
+    newest capture of each page is kept.  Result: (tournament_id, game_id,
+    button_idx, local, visitor, side, action_code, n), a few dozen rows per
+    game page.
+    """
+    per_capture = (
+        raw_plays.select("tournament_id", "game_id", "button_idx", "fetched_at", "local", "visitor",
+                         "side", action_code(F.col("action")).alias("action_code"), "row_idx")
+        .groupBy("tournament_id", "game_id", "button_idx", "fetched_at", "local", "visitor", "side",
+                 "action_code")
+        .agg(F.size(F.collect_set("row_idx")).cast("bigint").alias("n"))
+    )
+    page = Window.partitionBy("game_id", "button_idx")
+    return (per_capture.withColumn("_latest", F.max("fetched_at").over(page))
+            .where(F.col("fetched_at") == F.col("_latest"))
+            .drop("_latest", "fetched_at"))
+
+
+def opponent_box_from_page_counts(counts: DataFrame, team_box: DataFrame) -> DataFrame:
+    """Opponent box score of every listed team from ``latest_page_counts``.
+
+    Each game becomes one row holding its candidate teams (every team name
+    its pages show) and its counts; a listed candidate is credited with
+    every count whose side is not itself (a missing side, or one naming
+    neither team, counts against both).  A game's row holds a few dozen
+    counts, so nothing grows with the league but the number of games.
+    """
+    games = counts.groupBy("tournament_id", "game_id").agg(
+        F.array_distinct(F.concat(F.collect_set("local"), F.collect_set("visitor"))).alias("teams"),
+        F.collect_list(F.struct("side", "action_code", "n")).alias("counts"),
+    )
+    listed = team_box.select("tournament_id", "team_name").distinct()
+    facing = (games.select("tournament_id", F.explode("teams").alias("team_name"), "counts")
+              .join(listed, ["tournament_id", "team_name"], "left_semi"))
+    per_team = (
+        facing.select("tournament_id", "team_name", F.inline("counts"))
+        .where(~F.col("side").eqNullSafe(F.col("team_name")))
+        .groupBy("tournament_id", "team_name", "action_code").agg(F.sum("n").alias("n"))
+    )
+    return opponent_totals(per_team, team_box)

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopscope.functions.actions import action_code
 from hoopscope.operators import opponents as op, teams as tm
-from hoopscope.operators.plays import latest_captures
 from hoopscope.plans import clean
 from hoopscope.sources.tables import read_table
 
@@ -20,13 +18,13 @@ def opponent_box_from_plays(raw_plays: DataFrame, team_box: DataFrame) -> DataFr
     """Opponent box score straight from raw plays.
 
     Only the action code and the side matter for the totals, so the plays
-    are coded without ordering them or building lineups.  Rows dropped from
-    the clean plays (substitutions and unidentified team rows) count toward
-    nothing, so the totals equal those of the clean plays.
+    are counted per latest page capture without ordering them or building
+    lineups.  Rows dropped from the clean plays (substitutions and
+    unidentified team rows) count toward nothing, and a drawn foul counts
+    toward fouls drawn whether or not it is a shooting foul, so the totals
+    equal those of the clean plays.
     """
-    plays = latest_captures(raw_plays).withColumn("action_code", action_code(F.col("action")))
-    participants = op.game_participants(plays, team_box)
-    return op.opponent_box_score(plays, participants, team_box)
+    return op.opponent_box_from_page_counts(op.latest_page_counts(raw_plays), team_box)
 
 
 def team_stats_from_plays(raw_plays: DataFrame, team_box: DataFrame) -> DataFrame:
@@ -39,9 +37,9 @@ def _team_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_participants(spark: SparkSession, folder: str) -> DataFrame:
-    """The two listed teams of every game."""
+    """The two listed teams of every game, from the team names of its latest page captures."""
     raw, teams = _tables(spark, folder)
-    return op.game_participants(latest_captures(raw), teams)
+    return op.game_participants(op.latest_page_counts(raw), teams)
 
 
 def plays_against(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,11 +51,8 @@ def plays_against(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def opponent_box_score(spark: SparkSession, folder: str) -> DataFrame:
-    """What each team allowed, counted from the kept, coded plays."""
-    raw, teams = _tables(spark, folder)
-    coded = clean.coded_plays(raw)
-    participants = op.game_participants(coded, teams)
-    return op.opponent_box_score(coded.where("kept"), participants, teams)
+    """What each team allowed, counted from the play codes of the latest captures."""
+    return opponent_box_from_plays(*_tables(spark, folder))
 
 
 def performance_index(spark: SparkSession, folder: str) -> DataFrame:
