@@ -87,21 +87,20 @@ def write_clean_plays(raw_plays: DataFrame, team_box: DataFrame, out: str) -> St
     """Write the clean plays of every game, keyed by game, and the game participants.
 
     ``clean_plays`` is partitioned by tournament; within it a game's rows
-    sit together, in ``seq`` order.  ``participants`` lists the two listed
-    teams of every game, read from every latest row of the game (also rows
-    the clean plays drop).  The coded plays feed both writes, so they are
-    kept for the duration of the two writes instead of being computed twice.
-    Returns the schema of the clean plays.
+    sit together in one file, in ``seq`` order.  ``participants`` lists the listed teams
+    of every game, read from the team names of every latest page capture
+    (also of rows the clean plays drop) by a map-side aggregate, which costs
+    far less than keeping the coded plays for a second pass.  Returns the
+    schema of the clean plays.
     """
-    coded = clean.coded_plays(raw_plays).persist()
-    try:
-        plays = clean.clean_from_coded(coded)
-        (plays.repartition("tournament_id", "game_id").sortWithinPartitions("game_id", "seq")
-         .write.mode("overwrite").partitionBy("tournament_id").parquet(f"{out}/clean_plays"))
-        (op.game_participants(coded, team_box)
-         .write.mode("overwrite").partitionBy("tournament_id").parquet(f"{out}/participants"))
-    finally:
-        coded.unpersist()
+    plays = clean.clean_plays(raw_plays)
+    # The lineup pass already holds each game whole in one task, so sorting
+    # within tasks suffices; the sort also gives the partitioned writer the
+    # tournament order it needs, so it adds no sort of its own.
+    (plays.sortWithinPartitions("tournament_id", "game_id", "seq")
+     .write.mode("overwrite").partitionBy("tournament_id").parquet(f"{out}/clean_plays"))
+    (op.game_participants(op.latest_page_counts(raw_plays), team_box)
+     .write.mode("overwrite").partitionBy("tournament_id").parquet(f"{out}/participants"))
     return plays.schema
 
 
