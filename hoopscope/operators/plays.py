@@ -25,22 +25,20 @@ def latest_captures(raw_plays: DataFrame) -> DataFrame:
     fetched_at) are copies, so one of each is kept.  Different pages of a
     game may come from different captures.
 
-    Copies are removed first, by an aggregate that combines them on the
-    map side, so even a huge group of copies never reaches one task whole.
-    The remaining rows are then hash-partitioned by game once; the page
-    window and every later per-game step reuse that partitioning.
+    Copies are combined away by an aggregate that works on the map side,
+    and each page's newest capture time comes from another map-side
+    aggregate and a semi-join, so neither a huge group of copies nor a game
+    captured many times reaches one task whole.  Only the surviving rows,
+    one capture per page, are hash-partitioned by game; every later
+    per-game step reuses that partitioning.
     """
     # Rows equal in (game_id, button_idx, row_idx, fetched_at) are whole
     # copies, so distinct rows are distinct keys; grouping on every column
     # keeps the aggregate a hash aggregate with no value buffer.
     distinct_rows = raw_plays.select(*RAW_PLAY_COLUMNS).distinct()
-    page = Window.partitionBy("game_id", "button_idx")
-    return (
-        distinct_rows.repartition("game_id")
-        .withColumn("_page_latest", F.max("fetched_at").over(page))
-        .where(F.col("fetched_at") == F.col("_page_latest"))
-        .drop("_page_latest")
-    )
+    newest = distinct_rows.groupBy("game_id", "button_idx").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = distinct_rows.join(newest, ["game_id", "button_idx", "fetched_at"], "left_semi")
+    return latest.select(*RAW_PLAY_COLUMNS).repartition("game_id")
 
 
 def _actor(player: Column) -> Column:
