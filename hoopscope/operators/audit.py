@@ -1,57 +1,118 @@
-"""Per-game summaries of the play-by-play: final scores and data quality."""
+"""Per-game summaries of the play-by-play: final scores and data quality.
+
+Both summaries need only facts about each stored page capture (row counts,
+the newest shown scores, the period label), so they start with one
+aggregate per page capture that works on the map side: raw rows never
+shuffle, copies of a row are counted once through the set of their
+``row_idx``, and everything after that handles a few rows per page.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopscope.functions.actions import PERIOD_NUMBERS, UNKNOWN
+from hoopscope.functions.actions import (PERIOD_NUMBERS, UNKNOWN, UNKNOWN_PERIOD_SORT, action_code,
+                                        period_number)
 
+PAGE_CAPTURE = ["game_id", "button_idx", "fetched_at"]
 
-def game_final_scores(coded: DataFrame) -> DataFrame:
-    """Final score of every game: the carried scores on its last row by ``seq``."""
-    last = F.max_by(
-        F.struct("tournament_id", "local", "visitor", "score_home", "score_away"), "seq")
-    return (
-        coded.groupBy("game_id")
-        .agg(last.alias("_last"), F.countDistinct("period_label").alias("n_periods"))
-        .select(
-            "_last.tournament_id", "game_id", "_last.local", "_last.visitor",
-            F.col("_last.score_home").alias("home_pts"),
-            F.col("_last.score_away").alias("away_pts"),
-            F.col("n_periods").cast("int"),
+
+def _rows_where(cond: Column) -> Column:
+    """Distinct rows (by ``row_idx``) of a page capture meeting ``cond``."""
+    return F.size(F.collect_set(F.when(cond, F.col("row_idx")))).cast("bigint")
+
+
+def _newest_shown(col: str) -> Column:
+    """(row_idx, score) of the page's newest row showing a score of one side, else NULL.
+
+    Row 0 is the newest row of a page.
+    """
+    score = F.when(F.col(col) != F.lit(""), F.col(col).try_cast("int"))
+    return F.min_by(F.struct(F.col("row_idx").alias("r"), score.alias("v")),
+                    F.when(score.isNotNull(), F.col("row_idx")))
+
+
+def _latest_only(pages: DataFrame) -> DataFrame:
+    page = Window.partitionBy("game_id", "button_idx")
+    return (pages.withColumn("_newest", F.max("fetched_at").over(page))
+            .where(F.col("fetched_at") == F.col("_newest")).drop("_newest"))
+
+
+def game_final_scores(raw_plays: DataFrame) -> DataFrame:
+    """Final score of every game: the carried scores on its last row in play order.
+
+    The carried score of the last row is the last shown score of each side
+    in play order, or 0.  Play order puts period blocks by number (unknown
+    labels last, then by the label's first button), and within a block
+    buttons and rows newest first reversed, so the last shown score of a
+    side is the newest shown score of the last page showing one.
+    """
+    pages = _latest_only(
+        raw_plays.groupBy("tournament_id", *PAGE_CAPTURE, "period", "local", "visitor").agg(
+            F.min("row_idx").alias("newest_row"),
+            _newest_shown("score_home").alias("home"),
+            _newest_shown("score_away").alias("away"),
         )
     )
+    first_button = F.min("button_idx").over(Window.partitionBy("game_id", "period"))
+    ordered = pages.withColumns({
+        "_p": F.coalesce(period_number(F.col("period")), F.lit(UNKNOWN_PERIOD_SORT)),
+        "_b": first_button,
+    })
 
+    def position(row: Column) -> Column:
+        """Play order of a row of the page: later rows compare greater."""
+        return F.struct(F.col("_p"), F.col("_b"), F.col("period"), -F.col("button_idx"), -row)
 
-def play_log_audit(raw_plays: DataFrame, plays: DataFrame) -> DataFrame:
-    """Quality figures per game: stored rows and captures, then facts about the plays.
+    def last_shown(side: str) -> Column:
+        shown = F.col(side)
+        return F.coalesce(F.max_by(shown["v"], F.when(shown["v"].isNotNull(), position(shown["r"]))),
+                          F.lit(0)).cast("int")
 
-    ``plays`` are the latest captures with ``action_code``.  Counts use exact
-    text comparison.
+    last = F.max_by(F.struct("tournament_id", "local", "visitor"), position(F.col("newest_row")))
+    return (
+        ordered.groupBy("game_id")
+        .agg(last.alias("_last"), last_shown("home").alias("home_pts"),
+             last_shown("away").alias("away_pts"),
+             F.countDistinct("period").cast("int").alias("n_periods"))
+        .select("_last.tournament_id", "game_id", "_last.local", "_last.visitor",
+                "home_pts", "away_pts", "n_periods")
+    )
+
+
+def play_log_audit(raw_plays: DataFrame) -> DataFrame:
+    """Quality figures per game: stored rows and captures, then facts about the latest plays.
+
+    Counts use exact text comparison; a label is shared when it appears on
+    more than one period button of the game's latest pages.
     """
     known = [name for name, _ in PERIOD_NUMBERS]
-    stored = raw_plays.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("n_raw_rows"),
-        F.countDistinct("fetched_at").alias("n_captures"),
-    )
-    facts = plays.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("side").isNull()).alias("n_null_side"),
-        F.count_if(F.col("player").isNull() | (F.col("player") == F.lit(""))).alias("n_blank_player"),
-        F.count_if(F.col("action_code") == F.lit(UNKNOWN)).alias("n_unknown_action"),
-        F.count_if(~F.col("period").isin(*known)).alias("n_unknown_period"),
+    code = action_code(F.col("action"))
+    pages = raw_plays.groupBy(*PAGE_CAPTURE, "period").agg(
+        F.count(F.lit(1)).alias("stored"),
+        _rows_where(F.lit(True)).alias("rows"),
+        _rows_where(F.col("side").isNull()).alias("null_side"),
+        _rows_where(F.col("player").isNull() | (F.col("player") == F.lit(""))).alias("blank_player"),
+        _rows_where(code == F.lit(UNKNOWN)).alias("unknown_action"),
     )
-    shared = (
-        plays.groupBy("game_id", "period")
-        .agg(F.countDistinct("button_idx").alias("_buttons"))
-        .groupBy("game_id")
-        .agg(F.count_if(F.col("_buttons") > 1).alias("n_shared_labels"))
+    stored = pages.groupBy("game_id").agg(
+        F.sum("stored").alias("n_raw_rows"), F.countDistinct("fetched_at").alias("n_captures"))
+    latest = _latest_only(pages)
+    facts = latest.groupBy("game_id").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("null_side").alias("n_null_side"),
+        F.sum("blank_player").alias("n_blank_player"),
+        F.sum("unknown_action").alias("n_unknown_action"),
+        F.sum(F.when(~F.col("period").isin(*known), F.col("rows")).otherwise(F.lit(0)))
+        .alias("n_unknown_period"),
     )
+    shared = (latest.groupBy("game_id", "period").agg(F.countDistinct("button_idx").alias("_buttons"))
+              .groupBy("game_id").agg(F.count_if(F.col("_buttons") > 1).alias("n_shared_labels")))
+    counts = ["n_rows", "n_null_side", "n_blank_player", "n_unknown_action", "n_unknown_period",
+              "n_shared_labels"]
     return (
         stored.join(facts, "game_id", "left").join(shared, "game_id", "left")
-        .na.fill(0, ["n_rows", "n_null_side", "n_blank_player", "n_unknown_action",
-                     "n_unknown_period", "n_shared_labels"])
-        .select("game_id", "n_raw_rows", "n_captures", "n_rows", "n_null_side",
-                "n_blank_player", "n_unknown_action", "n_unknown_period", "n_shared_labels")
+        .na.fill(0, counts)
+        .select("game_id", "n_raw_rows", "n_captures", *[F.col(c).cast("bigint") for c in counts])
     )

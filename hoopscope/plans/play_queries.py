@@ -7,9 +7,7 @@ a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoopscope.functions.actions import action_code
 from hoopscope.operators import audit, lineups as lu, plays as pl
 from hoopscope.plans import clean
 from hoopscope.sources.tables import read_table
@@ -81,11 +79,9 @@ def clean_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_final_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Final score and period count of every game."""
-    return audit.game_final_scores(_coded(spark, folder))
+    return audit.game_final_scores(_raw(spark, folder))
 
 
 def play_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per-game quality figures of the stored play-by-play."""
-    raw = _raw(spark, folder)
-    plays = pl.latest_captures(raw).withColumn("action_code", action_code(F.col("action")))
-    return audit.play_log_audit(raw, plays)
+    return audit.play_log_audit(_raw(spark, folder))
