@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpointed merge results of streaming batches are dropped once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
