@@ -45,9 +45,8 @@ def game_participants(spark: SparkSession, folder: str) -> DataFrame:
 def plays_against(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant with the kept plays its opponents made."""
     raw, teams = _tables(spark, folder)
-    coded = clean.coded_plays(raw)
-    participants = op.game_participants(coded, teams)
-    return op.plays_against(coded.where("kept"), participants)
+    participants = op.game_participants(op.latest_page_counts(raw), teams)
+    return op.plays_against(clean.coded_plays(raw).where("kept"), participants)
 
 
 def opponent_box_score(spark: SparkSession, folder: str) -> DataFrame:
