@@ -43,6 +43,7 @@ def test_empty_box_score_writes_nothing(spark, tmp_path):
 
 
 def test_play_logs_one_file_per_game(spark, tmp_path):
+    # Made-up clean plays of three games.
     rows = []
     for game, n in (("g1", 3), ("g2", 2), ("g3", 1)):
         for seq in range(n, 0, -1):
