@@ -85,7 +85,10 @@ def play_log_audit(raw_plays: DataFrame) -> DataFrame:
     """Quality figures per game: stored rows and captures, then facts about the latest plays.
 
     Counts use exact text comparison; a label is shared when it appears on
-    more than one period button of the game's latest pages.
+    more than one period button of the game's latest pages.  The figures
+    come from one chain over the page-capture aggregate (flag the latest
+    capture of each page, flag shared labels, group by game), so the raw
+    rows are read once.
     """
     known = [name for name, _ in PERIOD_NUMBERS]
     code = action_code(F.col("action"))
@@ -95,24 +98,23 @@ def play_log_audit(raw_plays: DataFrame) -> DataFrame:
         _rows_where(F.col("side").isNull()).alias("null_side"),
         _rows_where(F.col("player").isNull() | (F.col("player") == F.lit(""))).alias("blank_player"),
         _rows_where(code == F.lit(UNKNOWN)).alias("unknown_action"),
-    )
-    stored = pages.groupBy("game_id").agg(
-        F.sum("stored").alias("n_raw_rows"), F.countDistinct("fetched_at").alias("n_captures"))
-    latest = _latest_only(pages)
-    facts = latest.groupBy("game_id").agg(
-        F.sum("rows").alias("n_rows"),
-        F.sum("null_side").alias("n_null_side"),
-        F.sum("blank_player").alias("n_blank_player"),
-        F.sum("unknown_action").alias("n_unknown_action"),
-        F.sum(F.when(~F.col("period").isin(*known), F.col("rows")).otherwise(F.lit(0)))
-        .alias("n_unknown_period"),
-    )
-    shared = (latest.groupBy("game_id", "period").agg(F.countDistinct("button_idx").alias("_buttons"))
-              .groupBy("game_id").agg(F.count_if(F.col("_buttons") > 1).alias("n_shared_labels")))
-    counts = ["n_rows", "n_null_side", "n_blank_player", "n_unknown_action", "n_unknown_period",
-              "n_shared_labels"]
-    return (
-        stored.join(facts, "game_id", "left").join(shared, "game_id", "left")
-        .na.fill(0, counts)
-        .select("game_id", "n_raw_rows", "n_captures", *[F.col(c).cast("bigint") for c in counts])
+    ).repartition("game_id")
+    latest = F.col("fetched_at") == F.max("fetched_at").over(Window.partitionBy("game_id", "button_idx"))
+    flagged = pages.withColumn("_latest", latest)
+    buttons = F.size(F.collect_set(F.when(F.col("_latest"), F.col("button_idx")))
+                     .over(Window.partitionBy("game_id", "period")))
+    flagged = flagged.withColumn("_shared", F.col("_latest") & (buttons > 1))
+
+    def latest_sum(col: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_latest"), col)), F.lit(0)).cast("bigint")
+
+    return flagged.groupBy("game_id").agg(
+        F.sum("stored").cast("bigint").alias("n_raw_rows"),
+        F.countDistinct("fetched_at").cast("bigint").alias("n_captures"),
+        latest_sum(F.col("rows")).alias("n_rows"),
+        latest_sum(F.col("null_side")).alias("n_null_side"),
+        latest_sum(F.col("blank_player")).alias("n_blank_player"),
+        latest_sum(F.col("unknown_action")).alias("n_unknown_action"),
+        latest_sum(F.when(~F.col("period").isin(*known), F.col("rows"))).alias("n_unknown_period"),
+        F.countDistinct(F.when(F.col("_shared"), F.col("period"))).cast("bigint").alias("n_shared_labels"),
     )
