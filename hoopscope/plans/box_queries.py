@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hoopscope.operators import boxscores as bx
 from hoopscope.schemas import PLAYER_BOX_COLUMNS
@@ -33,10 +35,17 @@ def validate_box_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     checked = bx.check_box_scores(read_table(spark, folder, "team_box"),
                                   read_table(spark, folder, "player_box"))
-    out = run_dir(spark, "validated-box-scores")
-    valid, quarantine = f"{out}/valid", f"{out}/quarantine"
-    bx.write_validated(checked, valid, quarantine)
-    return bx.failed_checks(spark.read.parquet(quarantine)).select(
+    tables = bx.write_validated(checked, run_dir(spark, "validated-box-scores"))
+    # Partition columns come last when the table is read back.
+    schema = checked.drop("source", "tournament_id").schema
+    schema = StructType(schema.fields + [StructField("source", StringType()),
+                                         StructField("tournament_id", StringType())])
+    try:
+        quarantine = spark.read.schema(schema).parquet(tables["quarantine"])
+    except AnalysisException:
+        # Every row passed: nothing was quarantined.
+        quarantine = spark.createDataFrame([], schema)
+    return bx.failed_checks(quarantine).select(
         "source", "tournament_id", "team_name", "player", "check")
 
 
