@@ -8,6 +8,8 @@ time: each job covers every tournament, team and game in one pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -100,10 +102,19 @@ def write_clean_plays(raw_plays: DataFrame, team_box: DataFrame, out: str) -> St
     # The lineup pass already holds each game whole in one task, so sorting
     # within tasks suffices; the sort also gives the partitioned writer the
     # tournament order it needs, so it adds no sort of its own.
-    (plays.sortWithinPartitions("tournament_id", "game_id", "seq")
-     .write.mode("overwrite").partitionBy("tournament_id").parquet(f"{out}/clean_plays"))
-    (op.game_participants(op.latest_page_counts(raw_plays), team_box)
-     .write.mode("overwrite").partitionBy("tournament_id").parquet(f"{out}/participants"))
+    writes = [
+        plays.sortWithinPartitions("tournament_id", "game_id", "seq")
+        .write.mode("overwrite").partitionBy("tournament_id"),
+        op.game_participants(op.latest_page_counts(raw_plays), team_box)
+        .write.mode("overwrite").partitionBy("tournament_id"),
+    ]
+    # The two writes are independent jobs; submitted together, the small one
+    # runs while the lineup pass leaves task slots free.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(w.parquet, f"{out}/{name}")
+                for w, name in zip(writes, ("clean_plays", "participants"))]
+        for job in done:
+            job.result()
     return plays.schema
 
 
