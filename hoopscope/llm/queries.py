@@ -6,10 +6,13 @@ a DataFrame with one row per document, piece, page or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hoopscope.llm import language, simhash
+from hoopscope.llm import language, packing, sentencepieces, simhash, token_counts, token_files
 from hoopscope.llm.storage import stored
+from hoopscope.session import run_dir
 from hoopscope.sources.tables import read_table
 
 
@@ -31,3 +34,40 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     prints = stored(simhash.with_fingerprint(docs).drop("text"), "fingerprints")
     return simhash.near_duplicate_groups(prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sentencepiece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again: token count and digests of both."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = _tokenizer("piece_bpe_32k.model")
+    coded = sentencepieces.decode_pieces(sentencepieces.encode_pieces(docs, model), model)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents written to token files and read back: position, length and checksum of each."""
+    path = f"{run_dir(spark, 'token-files')}/ids"
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, _tokenizer("word_bpe_49k.json"))
+    return (token_files.read_token_files(spark, path)
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, whether it exceeds 512 tokens, and how many characters fit into them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"), 512)
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "fit_chars")
