@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hoopscope.llm import language, packing, sentencepieces, simhash, token_counts, token_files
+from hoopscope.llm import language, packing, repeats, sentencepieces, simhash, token_counts, token_files
 from hoopscope.llm.storage import stored
 from hoopscope.session import run_dir
 from hoopscope.sources.tables import read_table
@@ -71,3 +71,9 @@ def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     counted = token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"), 512)
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                           "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "fit_chars")
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

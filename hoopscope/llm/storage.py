@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 
 from hoopscope.session import run_dir
@@ -17,3 +19,16 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(table.sparkSession, name)}/table"
     table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def stored_by(table: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, in buckets of ``key``: joins on it leave these rows where they are."""
+    spark = table.sparkSession
+    path = run_dir(spark, name)
+    entry = os.path.basename(path).replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (table.write.bucketBy(buckets, key).option("compression", "zstd").option("path", f"{path}/table")
+     .saveAsTable(entry))
+    rows = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")  # the catalog's entry only; the rows stay in the shared folder
+    return rows
