@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hoopscope.llm import language, packing, repeats, sentencepieces, simhash, token_counts, token_files
+from hoopscope.llm import (language, near_vectors, neighbours, packing, repeats, sentencepieces, simhash,
+                           token_counts, token_files, url_rules)
 from hoopscope.llm.storage import stored
 from hoopscope.session import run_dir
 from hoopscope.sources.tables import read_table
@@ -20,10 +21,15 @@ def _held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def training_rows(docs: DataFrame) -> DataFrame:
+    """The labelled documents that language models learn from: three quarters of the ids."""
+    return docs.where(~_held_out() & F.col("doc_id").isNotNull())
+
+
 def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter of the ids is held out from training."""
     docs = read_table(spark, folder, "documents")
-    model = language.train_language_model(docs.where(~_held_out() & F.col("doc_id").isNotNull()))
+    model = language.train_language_model(training_rows(docs))
     return (language.identify_language(docs.select("doc_id", "text"), model)
             .select("doc_id", _held_out().alias("held_out"), "lang_pred", "score"))
 
@@ -49,12 +55,16 @@ def sentencepiece_digests(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents in sequences of 2048 tokens, one row per piece with its token ids."""
+    return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
-    docs = read_table(spark, folder, "documents")
-    pieces = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    return packed(read_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +87,22 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every vector whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of cosine 0.98 or more among embeddings of equal label, and their components."""
+    return near_vectors.near_vector_groups(read_table(spark, folder, "embeddings"))
+
+
+# Which sites and sections a crawl takes (host, then path); the longest fitting rule decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page address: by the written rules, elsewhere by rules mined from what those decided."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
