@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from hoopscope.llm.storage import stored, stored_by
 
-GRAM = 32    # bytes of the strings that anchor a window
+GRAM = 128   # bytes of the strings that anchor a window
 STARTS = 32  # window starts, relative to their anchor, that are compared together
 _STEP = 1 << 22
 _GROUP = 512
@@ -30,7 +30,7 @@ def window_anchors(text: np.ndarray, length: int) -> np.ndarray:
     for start in range(0, len(text) - length + 1, _STEP):
         part = text[start:start + _STEP + length - 1]
         value = _MIX[part]
-        for reach in (1, 2, 4, 8, 16):  # hash of 2, 4, ... 32 bytes from each place
+        for reach in (2 ** n for n in range(GRAM.bit_length() - 1)):  # hash of 2, 4, ... GRAM bytes from each place
             value = value[:-reach] * np.uint64(0x9E3779B97F4A7C15) + (value[reach:] ^ (value[reach:] >> np.uint64(29)))
         value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
         value = value >> np.uint64(24) << np.uint64(24) | np.arange(len(value), dtype=np.uint64)
@@ -140,46 +140,46 @@ def _arrays(rows: list[tuple], schema: list[tuple[str, pa.DataType]]) -> pa.Reco
 
 
 def _piece_masks(pieces: DataFrame) -> DataFrame:
-    """Which window starts of each different piece occur more than once: ``core``, ``left``, ``right``, ``mask``."""
-    parts = ["core", "left", "right"]
-    different = pieces.groupBy(*parts).agg(F.sum(F.size("starts")).alias("n"))
-    cores = different.groupBy("core").agg(F.count("*").alias("variants"), F.sum("n").alias("total")).where("total > 1")
-    counted = different.join(cores, "core")
+    """Which window starts of each different piece occur more than once: ``piece``, ``mask``."""
+    parts = ["piece", "core", "left", "right"]
+    cores = pieces.groupBy("core").agg(F.sum(F.size("starts")).alias("total")).where("total > 1").select("core")
+    different = stored(pieces.join(cores, "core").groupBy(*parts).agg(F.sum(F.size("starts")).alias("n")), "different-pieces")
+    counted = different.join(different.groupBy("core").agg(F.count("*").alias("variants")), "core")
     width = F.octet_length("left") + F.octet_length("right") + 2 - STARTS
     whole = F.expr(f"shiftleft(1L, octet_length(left) + octet_length(right) + {2 - STARTS}) - 1")
-    repeated = counted.where("n > 1").select(*parts, whole.alias("mask"))
+    repeated = different.where("n > 1").select("piece", whole.alias("mask"))
 
     def compare(batches):
         held: list[tuple] = []
 
         def masks(rows):
-            cores, groups = np.unique([r[0].hex() for r in rows], return_inverse=True)
-            found = repeated_starts(groups, [r[1] for r in rows], [r[2] for r in rows])
-            return _arrays([(*row, mask) for row, mask in zip(rows, found) if mask],
-                           [*[(p, pa.binary()) for p in parts], ("mask", pa.int64())])
+            groups = np.unique([r[1].hex() for r in rows], return_inverse=True)[1]
+            found = repeated_starts(groups, [r[2] for r in rows], [r[3] for r in rows])
+            return _arrays([(row[0], mask) for row, mask in zip(rows, found) if mask],
+                           [("piece", pa.binary()), ("mask", pa.int64())])
 
         for batch in batches:
             for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if len(held) >= 16 * _GROUP and row[0] != held[-1][0]:
+                if len(held) >= 16 * _GROUP and row[1] != held[-1][1]:
                     yield masks(held)
                     held = []
                 held.append(row)
         if held:
             yield masks(held)
 
-    schema = "core binary, left binary, right binary, mask bigint"
     # Pieces of one core lie together; a group in this branch has a bounded number of them.
     suffixes = (counted.where(f"variants between 2 and {_GROUP}").select(*parts)
-                .repartition("core").sortWithinPartitions("core").mapInArrow(compare, schema))
+                .repartition("core").sortWithinPartitions("core")
+                .mapInArrow(compare, "piece binary, mask bigint"))
     # Cores with more variants than that are split: their windows are counted one by one.
     start = F.explode(F.sequence(F.lit(0), width - 1))
     windows = (counted.where(f"variants > {_GROUP}").select(*parts, start.alias("start"))
                .withColumn("head", F.expr("substring(left, start + 1)"))
                .withColumn("tail", F.expr(f"substring(right, 1, {STARTS - 1} - octet_length(head))")))
     often = windows.groupBy("core", "head", "tail").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    split = (windows.join(often, ["core", "head", "tail"]).groupBy(*parts)
+    split = (windows.join(often, ["core", "head", "tail"]).groupBy("piece")
              .agg(F.expr("bit_or(shiftleft(1L, start))").alias("mask")))
-    return repeated.unionAll(suffixes).unionAll(split).groupBy(*parts).agg(F.bit_or("mask").alias("mask"))
+    return repeated.unionAll(suffixes).unionAll(split).groupBy("piece").agg(F.bit_or("mask").alias("mask"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
@@ -215,16 +215,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     wanted = listed.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batches):
-        schema = [("key", pa.binary()), ("core", pa.binary()), ("left", pa.binary()), ("right", pa.binary()),
+        schema = [("key", pa.binary()), ("piece", pa.binary()), ("core", pa.binary()), ("left", pa.binary()), ("right", pa.binary()),
                   ("starts", pa.list_(pa.int32()))]
         for batch in batches:
             for name, body, repeated in zip(*[batch[c].to_pylist() for c in ("key", "body", "anchors")]):
                 found = _pieces(body.encode("utf-8", "replace"), set(repeated), length)
-                yield _arrays([(name, *piece, starts) for piece, starts in found.items()], schema)
+                yield _arrays([(name, xxhash.xxh3_128_digest(bytes([len(p[1])]) + b"".join(p)), *p, starts)
+                               for p, starts in found.items()], schema)
 
     pieces = stored(texts.select("key", "body").join(wanted, "key").mapInArrow(
-        cut, "key binary, core binary, left binary, right binary, starts array<int>"), "pieces")
-    spans = (pieces.join(_piece_masks(pieces), ["core", "left", "right"])
+        cut, "key binary, piece binary, core binary, left binary, right binary, starts array<int>"), "pieces")
+    spans = (pieces.select("key", "piece", "starts").join(_piece_masks(pieces), "piece")
              .groupBy("key").agg(F.collect_list(F.struct("starts", "mask")).alias("spans")))
 
     def strip(batches):
@@ -250,6 +251,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
 
     done = texts.join(spans, "key", "left").select("key", "copies", "body", "spans").mapInArrow(
         strip, "key binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string")
-    kept = [F.when(F.col(text).isNotNull(), F.col("_done.kept")).alias(text) if c == text else F.col(c) for c in rest.columns]
-    return (rest.withColumn("_key", key).join(done.select(F.col("key").alias("_key"), F.struct(*added, "kept").alias("_done")), "_key")
+    kept = [F.when(F.col("_has"), F.col("_done.kept")).alias(text) if c == text else F.col(c) for c in rest.columns]
+    return (rest.withColumn("_key", key).withColumn("_has", F.col(text).isNotNull()).drop(text).join(done.select(F.col("key").alias("_key"), F.struct(*added, "kept").alias("_done")), "_key")
             .select(*kept, *[f"_done.{c}" for c in added]))

@@ -30,7 +30,7 @@ def made_up_texts(rng):
     """Random text with shared passages, edited copies, exact copies and repeated runs."""
     words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 7))) for _ in range(300)]
     prose = lambda n: " ".join(rng.choices(words, k=n))
-    shared = [prose(rng.randint(15, 80)) for _ in range(5)]
+    shared = [prose(rng.randint(25, 90)) for _ in range(5)]
     texts = [None, "", "short", "a" * 700, "ab" * 300, "x" * 130, prose(200)]
     for _ in range(60):
         parts = [prose(rng.randint(0, 60))]
@@ -52,9 +52,9 @@ def test_removed_bytes_equal_counting_every_window(spark, monkeypatch, group):
     monkeypatch.setattr(repeats, "_GROUP", group)
     texts = made_up_texts(random.Random(group))
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], SCHEMA)
-    found = {r.doc_id: r for r in repeats.remove_repeats(docs, 120).collect()}
+    found = {r.doc_id: r for r in repeats.remove_repeats(docs, 180).collect()}
     got = [(found[i].n_bytes, found[i].n_removed, found[i].n_spans, found[i].kept_sha256) for i in range(len(texts))]
-    assert got == plain(texts, 120)
+    assert got == plain(texts, 180)
     assert found[0].text is None and found[2].text == "short"
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
