@@ -44,14 +44,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = stars.unionAll(stars.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = (both.groupBy("high").agg(F.min("low").alias("least"))
-                 .select(F.col("high").alias("at"), F.least("high", "least").alias("least")))
+        least = stored(both.groupBy("high").agg(F.min("low").alias("least"))
+                       .select(F.col("high").alias("at"), F.least("high", "least").alias("least")), "minima")
         wide = (stars.select(F.col("low").alias("at"), F.col("high").alias("far"))
                 .join(least, "at").select(F.col("far").alias("high"), F.col("least").alias("low")))
         # The smallest neighbour of a node is also linked to the node itself.
         wide = (wide.unionAll(least.select(F.col("at").alias("high"), F.col("least").alias("low")))
                 .where("high <> low").distinct())
-        floor = wide.groupBy("high").agg(F.min("low").alias("least"))
+        wide = stored(wide, "links")
+        floor = stored(wide.groupBy("high").agg(F.min("low").alias("least")), "minima")
         near = wide.join(floor, "high")
         narrow = (near.select(F.col("low").alias("high"), F.col("least").alias("low"))
                   .unionAll(floor.select("high", F.col("least").alias("low")))

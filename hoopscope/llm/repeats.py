@@ -142,7 +142,8 @@ def _arrays(rows: list[tuple], schema: list[tuple[str, pa.DataType]]) -> pa.Reco
 def _piece_masks(pieces: DataFrame) -> DataFrame:
     """Which window starts of each different piece occur more than once: ``piece``, ``mask``."""
     parts = ["piece", "core", "left", "right"]
-    cores = pieces.groupBy("core").agg(F.sum(F.size("starts")).alias("total")).where("total > 1").select("core")
+    cores = stored(pieces.groupBy("core").agg(F.sum(F.size("starts")).alias("total")).where("total > 1").select("core"),
+                   "repeated-cores")
     different = stored(pieces.join(cores, "core").groupBy(*parts).agg(F.sum(F.size("starts")).alias("n")), "different-pieces")
     counted = different.join(different.groupBy("core").agg(F.count("*").alias("variants")), "core")
     width = F.octet_length("left") + F.octet_length("right") + 2 - STARTS
@@ -211,7 +212,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     listed = stored(texts.where(F.octet_length("body") >= length).select("key", "body")
                     .mapInArrow(anchors, "key binary, anchors array<bigint>"), "anchors")
     listed = listed.select("key", F.explode("anchors").alias("anchor"))
-    often = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    often = stored(listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     wanted = listed.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batches):
@@ -225,7 +226,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
 
     pieces = stored(texts.select("key", "body").join(wanted, "key").mapInArrow(
         cut, "key binary, piece binary, core binary, left binary, right binary, starts array<int>"), "pieces")
-    spans = (pieces.select("key", "piece", "starts").join(_piece_masks(pieces), "piece")
+    spans = (pieces.select("key", "piece", "starts").join(stored(_piece_masks(pieces), "masks"), "piece")
              .groupBy("key").agg(F.collect_list(F.struct("starts", "mask")).alias("spans")))
 
     def strip(batches):

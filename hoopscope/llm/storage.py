@@ -14,7 +14,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs only the tasks it was
     running, and several later passes read the same rows without computing
-    them again.
+    them again.  It also lets Spark split a hot key of a join with the result
+    of an aggregation by the same key, which it would otherwise join in place.
     """
     path = f"{run_dir(table.sparkSession, name)}/table"
     table.write.option("compression", "zstd").parquet(path)
