@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strip_ws(col: Column) -> Column:
@@ -20,7 +20,7 @@ def parse_int(col: Column) -> Column:
 
 def minutes_mmss(col: Column) -> Column:
     """Team minutes: exactly ``digits:two digits`` to M + S/60, else NULL."""
-    ok = col.rlike(r"^[0-9]+:[0-9]{2}$")
+    ok = col.rlike(r"^[0-9]+:[0-9]{2}\z")
     parts = F.split(col, ":")
     return F.when(
         ok,

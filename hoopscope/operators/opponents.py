@@ -14,7 +14,8 @@ def game_participants(plays: DataFrame, team_box: DataFrame) -> DataFrame:
 
     Candidates come from the page's team names and are kept only when the
     (tournament, team) pair is in the team list, so a page that showed the
-    placeholders 'home' / 'visitor' yields nothing.
+    placeholders 'home' / 'visitor' yields nothing.  A team has one row per
+    game: where captures swap the sides, it counts as 'home'.
     """
     pairs = plays.select("tournament_id", "game_id", "local", "visitor").distinct()
     candidates = pairs.select(
@@ -23,7 +24,8 @@ def game_participants(plays: DataFrame, team_box: DataFrame) -> DataFrame:
             F.struct(F.col("local").alias("team_name"), F.lit("home").alias("role")),
             F.struct(F.col("visitor").alias("team_name"), F.lit("away").alias("role")),
         )).alias("c"),
-    ).select("tournament_id", "game_id", "c.team_name", "c.role").distinct()
+    ).select("tournament_id", "game_id", "c.team_name", "c.role").groupBy(
+        "tournament_id", "game_id", "team_name").agg(F.max("role").alias("role"))
     teams = team_box.select("tournament_id", "team_name").distinct()
     return candidates.join(teams, ["tournament_id", "team_name"], "left_semi").select(
         "tournament_id", "game_id", "team_name", "role")

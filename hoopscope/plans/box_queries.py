@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hoopscope.operators import boxscores as bx
-from hoopscope.schemas import PLAYER_BOX_COLUMNS
+from hoopscope.schemas import PLAYER_BOX, PLAYER_BOX_COLUMNS
 from hoopscope.session import run_dir
-from hoopscope.sources.tables import read_table
+from hoopscope.sources.tables import read_table, read_written
 
 
 def classify_box_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,4 +58,4 @@ def upsert_player_box(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "upserted-box-scores")
     bx.write_upserted(read_table(spark, folder, "player_box"), read_table(spark, folder, "team_box"),
                       read_table(spark, folder, "box_rows"), f"{out}/player_box", f"{out}/team_box")
-    return spark.read.parquet(f"{out}/player_box").select(*PLAYER_BOX_COLUMNS)
+    return read_written(spark, f"{out}/player_box", PLAYER_BOX).select(*PLAYER_BOX_COLUMNS)

@@ -104,9 +104,9 @@ def write_clean_plays(raw_plays: DataFrame, team_box: DataFrame, out: str) -> St
     # tournament order it needs, so it adds no sort of its own.
     writes = [
         plays.sortWithinPartitions("tournament_id", "game_id", "seq")
-        .write.mode("overwrite").partitionBy("tournament_id"),
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tournament_id"),
         op.game_participants(op.latest_page_counts(raw_plays), team_box)
-        .write.mode("overwrite").partitionBy("tournament_id"),
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tournament_id"),
     ]
     # The two writes are independent jobs; submitted together, the small one
     # runs while the lineup pass leaves task slots free.
@@ -131,7 +131,7 @@ def opponent_box_from_logs(raw_plays: DataFrame, team_box: DataFrame, out: str)
     plays = read_written(spark, f"{out}/clean_plays", clean_plays_schema)
     participants = read_written(spark, f"{out}/participants", PARTICIPANTS)
     totals = op.opponent_box_score(plays, participants, team_box)
-    totals.write.mode("overwrite").partitionBy("tournament_id").parquet(f"{out}/opponent_box")
+    totals.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tournament_id").parquet(f"{out}/opponent_box")
     return read_written(spark, f"{out}/opponent_box", OPPONENT_BOX).select(*OPPONENT_BOX_COLUMNS)
 
 
@@ -190,7 +190,7 @@ def run_tournaments(tables: dict[str, DataFrame], out: str) -> DataFrame:
     for group, tables_ in (("team_report", team_tables), ("player_report", player_tables)):
         for name, df in tables_.items():
             path = f"{out}/{group}/{name}"
-            df.write.mode("overwrite").partitionBy("tournament_id").parquet(path)
+            df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tournament_id").parquet(path)
             counts.append(_rows_per_tournament(spark.read.parquet(path), f"{group}/{name}"))
     density_path = f"{out}/player_report/density"
     styles.density().write.mode("overwrite").parquet(density_path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,40 +143,39 @@ def team_report(team_stats: DataFrame, tournament_id: str, team_name: str) -> di
     def flagged(df: DataFrame) -> DataFrame:
         return tm.focus_team(df.where(in_tournament), tournament_id, team_name)
 
-    comparison = tm.versus_league(tm.team_metrics(team_stats))
     return {
         "efficiency": flagged(tm.efficiency_table(ratings).join(
             tm.min_max_scale(ratings), tm.KEY)),
         "pace": flagged(tm.pace_ranking(ratings)),
         "shot_mix": flagged(tm.shot_mix(team_stats)),
-        "versus_league": comparison.where(in_tournament & (F.col("team_name") == F.lit(team_name))),
+        "versus_league": flagged(tm.versus_league(tm.team_metrics(team_stats))),
     }
 
 
 def team_scouting_report(spark: SparkSession, folder: str, tournament_id: str | None = None,
                          team_name: str | None = None) -> DataFrame:
-    """The focus team's report as one long table: section, metric, value, league mean, rank.
+    """The report on the focus team's tournament as one long table, the team's own rows flagged.
 
-    Sections: ``efficiency`` (oer, der, net; rank by net), ``pace`` (poss,
-    pace; rank by pace) and ``versus_league`` (shot mix and Four Factors
-    with the league mean and the percentage difference).
+    Sections: ``efficiency`` (ratings and their heat; rank by net rating),
+    ``pace`` (rank by pace), ``shot_mix`` (shot shares, each metric
+    prefixed with its side) and ``versus_league`` (each
+    metric with the league mean and the percentage difference).
     """
     stats = _team_stats(spark, folder)
     if tournament_id is None or team_name is None:
         tournament_id, team_name = default_focus(tm.team_ratings(stats))
     report = team_report(stats, tournament_id, team_name)
-    null = F.lit(None).cast("double")
-
-    def ranked(section: str, df: DataFrame, metrics: list[str]) -> DataFrame:
-        long = df.where("is_focus").unpivot(
-            [*tm.KEY, "rank"], metrics, "metric", "value")
-        return long.select(*tm.KEY, F.lit(section).alias("section"), "metric",
-                           F.col("value").cast("double").alias("value"),
-                           null.alias("league_mean"), null.alias("pct_vs_league"), "rank")
-
-    versus = report["versus_league"].select(
-        *tm.KEY, F.lit("versus_league").alias("section"), "metric", "value", "league_mean",
-        "pct_vs_league", F.lit(None).cast("int").alias("rank"))
-    return (ranked("efficiency", report["efficiency"], ["oer", "der", "net"])
-            .unionByName(ranked("pace", report["pace"], ["poss", "pace"]))
-            .unionByName(versus))
+    columns = [*tm.KEY, "is_focus", "section", "metric", "value", "league_mean", "pct_vs_league", "rank"]
+    empty = {"league_mean": "double", "pct_vs_league": "double", "rank": "int"}
+
+    def long(section: str, df: DataFrame) -> DataFrame:
+        if "metric" not in df.columns:
+            ids = [c for c in df.columns if c in (*tm.KEY, "is_focus", "rank", "side")]
+            df = df.unpivot(ids, [F.col(c).cast("double").alias(c) for c in df.columns if c not in ids], "metric", "value")
+        if "side" in df.columns:
+            df = df.withColumn("metric", F.concat_ws("_", "side", "metric"))
+        missing = {c: F.lit(None).cast(t) for c, t in empty.items() if c not in df.columns}
+        return df.withColumns({"section": F.lit(section), **missing}).select(*columns)
+
+    tables = [long(section, df) for section, df in report.items()]
+    return reduce(DataFrame.unionByName, tables)
