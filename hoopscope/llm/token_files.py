@@ -51,11 +51,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                more = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-                if len(more) > len(total):
-                    total, more = more, total
-                total[:len(more)] += more
+            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            if len(more) > len(total):
+                total, more = more, total
+            total[:len(more)] += more
         used = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
@@ -69,29 +68,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     rank_of[[r["id"] for r in ranks]] = np.arange(len(ranks))
     shared = spark.sparkContext.broadcast(rank_of)
 
-    @F.arrow_udf("struct<n_tokens: bigint, control: binary, data: binary>")
-    def compact(rows: pa.Array) -> pa.Array:
-        found = [pack_values(shared.value[np.frombuffer(r.as_py(), "<u4")]) for r in rows]
-        sizes = pa.array([len(r.as_py()) // 4 for r in rows], pa.int64())
-        return pa.StructArray.from_arrays([sizes, pa.array([c for c, _ in found], pa.binary()),
-                                           pa.array([d for _, d in found], pa.binary())], ["n_tokens", "control", "data"])
-
-    def place(batches):
-        """Number the files and count the ids before each document within its file."""
+    def compact(batches):
+        """Code the ids, number the files and count the ids before each document within its file."""
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            sizes = batch.column("n_tokens").to_numpy()
+            found = [np.frombuffer(ids.as_py(), "<u4") for ids in batch.column("ids")]
+            controls, datas = zip(*(pack_values(shared.value[ids]) for ids in found)) if found else ((), ())
+            sizes = np.array([len(ids) for ids in found], np.int64)
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(sizes), shard), pa.int64()), pa.array(starts, pa.int64())],
-                [*batch.schema.names, "shard", "before"])
-
-    rows = (encoded.select("doc_id", compact("ids").alias("coded")).select("doc_id", "coded.*")
-            .withColumn("tie", F.xxhash64("data", "control")))
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, shard bigint, before bigint"
-    (rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").mapInArrow(place, schema)
-     .drop("tie").write.option("compression", "none").parquet(f"{path}/documents"))
+                [batch.column("doc_id"), pa.array(sizes), pa.array(controls, pa.binary()), pa.array(datas, pa.binary()),
+                 pa.array(np.full(len(sizes), shard), pa.int64()), pa.array(starts, pa.int64())],
+                ["doc_id", "n_tokens", "control", "data", "shard", "before"])
+
+    # The range bounds are sampled from the stored ids, so no document is coded twice.
+    schema = (f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, control binary, data binary, "
+              "shard bigint, before bigint")
+    tie = F.xxhash64("ids").alias("tie")
+    (encoded.select("doc_id", "ids", tie).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+     .mapInArrow(compact, schema).write.option("compression", "none").parquet(f"{path}/documents"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
