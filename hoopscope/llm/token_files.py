@@ -41,17 +41,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     files are in ascending order of ``doc_id``, nulls first; rows of equal id
     are in a fixed order.  Other columns are not written.
     """
+    # Two bytes hold any id of a vocabulary up to 65,536, which halves what is stored and shuffled on the way.
+    width = "<u2" if max(word_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        end = np.array([end_id], "<u4").tobytes()
-        return pa.array([ids + end for ids in word_encoder(tokenizer).encode(texts.to_pylist())], pa.binary())
+        end = np.array([end_id], width).tobytes()
+        return pa.array([np.frombuffer(ids, "<u4").astype(width).tobytes() + end
+                         for ids in word_encoder(tokenizer).encode(texts.to_pylist())], pa.binary())
 
     encoded = stored(docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("ids")), "token-ids")
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width))
             if len(more) > len(total):
                 total, more = more, total
             total[:len(more)] += more
@@ -72,7 +76,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         """Code the ids, number the files and count the ids before each document within its file."""
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            found = [np.frombuffer(ids.as_py(), "<u4") for ids in batch.column("ids")]
+            found = [np.frombuffer(ids.as_py(), width) for ids in batch.column("ids")]
             controls, datas = zip(*(pack_values(shared.value[ids]) for ids in found)) if found else ((), ())
             sizes = np.array([len(ids) for ids in found], np.int64)
             starts = before + np.cumsum(sizes) - sizes
