@@ -11,6 +11,7 @@ from hoopscope.llm.storage import stored
 
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _VERDICT = "verdict:"
+_PARTS = 64
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -85,6 +86,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow",
     judged = (sets.withColumn("token", F.explode("_tokens")).join(index, "token")
               .where(F.size(F.array_except("needed", "_tokens")) == 0)
               .groupBy("_tokens").agg(F.max(surest)["verdict"].alias("_mined")))
-    return (pages.join(judged, "_tokens", "left")
+    # Many addresses share one combination, or have none: each combination meets its addresses in several parts.
+    pages = pages.withColumn("_part", F.pmod(F.xxhash64("url", F.monotonically_increasing_id()), F.lit(_PARTS)))
+    judged = judged.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_PARTS - 1).cast("bigint"))))
+    return (pages.join(judged, ["_tokens", "_part"], "left")
             .withColumn("verdict", F.coalesce(written[F.col("rule")], "_mined", F.lit(default)))
-            .drop("_tokens", "_mined"))
+            .drop("_tokens", "_part", "_mined"))
