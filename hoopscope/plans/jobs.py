@@ -20,6 +20,7 @@ from hoopscope.operators import players as pl
 from hoopscope.operators import teams as tm
 from hoopscope.plans import clean
 from hoopscope.plans.file_queries import rows_per_team, write_all_box_scores, write_game_logs
+from hoopscope.plans.page_queries import last_listed_round
 from hoopscope.plans.player_queries import PlayerStyles
 from hoopscope.schemas import (OPPONENT_BOX, OPPONENT_BOX_COLUMNS, PLAYER_BOX, PLAYER_BOX_COLUMNS,
                                RAW_PLAY_COLUMNS, TEAM_BOX, TEAM_BOX_COLUMNS)
@@ -36,6 +37,12 @@ BOX_ROW_COLUMNS = ["tournament_id", "team_name", "title", "total_label", "cells"
                    "row_pos"]
 
 
+def written_once(table: DataFrame, path: str) -> DataFrame:
+    """Rows that several later steps read, stored so that the pages behind them are parsed once."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return read_written(table.sparkSession, path, table.schema)
+
+
 def all_box_rows(snapshots: DataFrame, box_rows: DataFrame) -> DataFrame:
     """Statistics-page rows: extracted from stored pages, plus the rows extracted earlier."""
     extracted = pg.extract_box_rows(snapshots, with_capture_time=True).select(*BOX_ROW_COLUMNS)
@@ -47,10 +54,11 @@ def collect_box_scores(snapshots: DataFrame, box_rows: DataFrame, out: str) -> D
 
     Each team's newest statistics page wins.  Writes ``player_box`` and
     ``team_box`` (Parquet, partitioned by tournament) and the CSV box-score
-    files; returns the rows written per kind and team.
+    files; returns the rows written per kind and team.  Teams that a stored
+    team page lists but no statistics page covers are returned with 0 rows.
     """
     spark = snapshots.sparkSession
-    rows = all_box_rows(snapshots, box_rows)
+    rows = written_once(all_box_rows(snapshots, box_rows), f"{out}/extracted/box_rows")
     empty_players = spark.createDataFrame([], PLAYER_BOX)
     empty_teams = spark.createDataFrame([], TEAM_BOX)
     bx.write_upserted(empty_players, empty_teams, rows, f"{out}/player_box", f"{out}/team_box")
@@ -60,12 +68,16 @@ def collect_box_scores(snapshots: DataFrame, box_rows: DataFrame, out: str) -> D
     for kind, table in (("player", players), ("team", teams)):
         if files.write_box_scores(table, f"{out}/files/{kind}", kind):
             written[kind] = f"{out}/files/{kind}"
-    return rows_per_team(spark, written)
+    found = rows_per_team(spark, written)
+    listed = pg.extract_team_links(snapshots).select(
+        F.explode(F.array(F.lit("player"), F.lit("team"))).alias("kind"), "tournament_id", "team_name").distinct()
+    missing = listed.join(found, ["kind", "tournament_id", "team_name"], "left_anti")
+    return found.unionByName(missing.withColumn("rows", F.lit(0).cast("bigint")))
 
 
-def all_game_links(snapshots: DataFrame, game_links: DataFrame) -> DataFrame:
+def all_game_links(snapshots: DataFrame, game_links: DataFrame, out: str) -> DataFrame:
     """Game links of the valid stored round pages, plus the links read earlier."""
-    rounds = pg.round_pages(snapshots)
+    rounds = written_once(pg.round_pages(snapshots), f"{out}/extracted/rounds")
     extracted = pg.extract_game_links(rounds, pg.valid_rounds(rounds))
     columns = ["tournament_id", "round", "link_pos", "title", "url"]
     return extracted.select(*columns).unionByName(game_links.select(*columns))
@@ -83,8 +95,8 @@ def collect_play_logs(snapshots: DataFrame, game_links: DataFrame, raw_plays: Da
 
     Returns the table of written files (kind, game_id, file_name, path, rows).
     """
-    plays = all_raw_plays(snapshots, raw_plays)
-    titles = files.game_titles(all_game_links(snapshots, game_links))
+    plays = written_once(all_raw_plays(snapshots, raw_plays), f"{out}/extracted/raw_plays")
+    titles = files.game_titles(all_game_links(snapshots, game_links, out))
     return write_game_logs(plays, titles, f"{out}/logs")
 
 
@@ -143,11 +155,13 @@ def _rows_per_tournament(df: DataFrame, output: str) -> DataFrame:
 def run_tournaments(tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Every tournament end to end: pages, box scores, play logs, opponent totals and reports.
 
-    ``tables`` holds the stored tables by name (``snapshots``, ``box_rows``,
-    ``game_links``, ``raw_plays``, ``team_box``, ``player_box``).  Each
+    ``tables`` holds the stored tables by name (``tournaments``,
+    ``snapshots``, ``box_rows``, ``game_links``, ``raw_plays``, ``team_box``,
+    ``player_box``).  Each
     tournament comes from whichever source covers it: stored pages are
     extracted, earlier extracted rows are shaped, stored box scores are
-    kept.  Writes under ``out``: the merged box-score tables and CSV files,
+    kept.  Writes under ``out``: the addresses of every listed tournament's
+    pages for the next crawl (``page_urls``), the merged box-score tables and CSV files,
     per-game play logs, clean plays, opponent box scores, and the league-wide
     tables behind both scouting reports (``team_report/*``,
     ``player_report/*``).  Returns the rows written per output and
@@ -155,15 +169,17 @@ def run_tournaments(tables: dict[str, DataFrame], out: str) -> DataFrame:
     """
     spark = tables["snapshots"].sparkSession
     snapshots = tables["snapshots"]
-    box_rows = all_box_rows(snapshots, tables["box_rows"])
+    links = written_once(all_game_links(snapshots, tables["game_links"], out), f"{out}/extracted/game_links")
+    urls = written_once(pg.page_urls(tables["tournaments"], pg.extract_team_links(snapshots), links,
+                                     last_listed_round(links, snapshots)), f"{out}/page_urls")
+    box_rows = written_once(all_box_rows(snapshots, tables["box_rows"]), f"{out}/extracted/box_rows")
     bx.write_upserted(tables["player_box"], tables["team_box"], box_rows,
                       f"{out}/player_box", f"{out}/team_box")
     players = read_written(spark, f"{out}/player_box", PLAYER_BOX).select(*PLAYER_BOX_COLUMNS)
     teams = read_written(spark, f"{out}/team_box", TEAM_BOX).select(*TEAM_BOX_COLUMNS)
 
-    plays = all_raw_plays(snapshots, tables["raw_plays"])
-    titles = files.game_titles(all_game_links(snapshots, tables["game_links"]))
-    logs = write_game_logs(plays, titles, f"{out}/logs")
+    plays = written_once(all_raw_plays(snapshots, tables["raw_plays"]), f"{out}/extracted/raw_plays")
+    logs = write_game_logs(plays, files.game_titles(links), f"{out}/logs")
     opponents = opponent_box_from_logs(plays, teams, out)
     write_all_box_scores(players, teams, opponents, f"{out}/files")
 
@@ -182,7 +198,7 @@ def run_tournaments(tables: dict[str, DataFrame], out: str) -> DataFrame:
         "heat": pl.player_heat_table(summary),
         "styles": styles.points(),
     }
-    counts = [_rows_per_tournament(players, "player_box"), _rows_per_tournament(teams, "team_box"),
+    counts = [_rows_per_tournament(urls, "page_urls"), _rows_per_tournament(players, "player_box"), _rows_per_tournament(teams, "team_box"),
               _rows_per_tournament(opponents, "opponent_box"),
               logs.groupBy("kind").agg(F.count(F.lit(1)).alias("rows")).select(
                   F.concat(F.lit("logs/"), F.col("kind")).alias("output"),
