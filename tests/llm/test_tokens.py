@@ -5,9 +5,11 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from hoopscope.llm import packing, queries, sentencepieces, token_counts, token_files
+from hoopscope.llm.word_ids import word_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS, BYTES, PIECES = (os.path.join(FOLDER, n) for n in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -112,3 +114,12 @@ def test_queries_on_stored_and_odd_tables(spark, small, odd):
         assert len(counted) == n and all(r.over_limit == (r.n_tokens > 512) for r in counted)
         packed = queries.packed_documents(spark, folder)
         assert packed.where("start = 0").count() == n
+
+
+@given(st.lists(st.text(st.sampled_from("aZsétßÅİΣ'.,!<|>/w1 \n\t́µ×K"), max_size=30), max_size=6))
+@settings(max_examples=300, deadline=None)
+def test_words_have_the_ids_of_the_library(texts):
+    encoder = word_encoder(WORDS)
+    texts += ["<|endoftext|> ended<|endoftext|>", "it's IT'S it'", "Straße... ÉTÉ"]
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
