@@ -11,24 +11,32 @@ from hoopscope.llm.storage import stored
 from hoopscope.llm.word_ids import word_encoder
 
 # Bytes taken by each of the four values that a control byte describes, two bits each.
-LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
+LENGTHS = (1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)).astype(np.uint8)
 
 
 def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit values."""
-    values = np.ascontiguousarray(values, "<u4")
-    extra = (values >= 1 << 8).astype(np.uint8) + (values >= 1 << 16) + (values >= 1 << 24)
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    four = np.concatenate([extra, np.zeros(-len(extra) % 4, np.uint8)]).reshape(-1, 4)
-    return (four << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8).tobytes(), data.tobytes()
+    width = 2 if values.max(initial=0) < 1 << 16 else 4  # small values are handled in half the space
+    extra = np.zeros(-(-len(values) // 4) * 4, np.uint8)
+    used = np.ones((len(values), width), bool)
+    for byte in range(1, width):
+        used[:, byte] = values >= 1 << 8 * byte
+        extra[:len(values)] += used[:, byte]
+    data = values.astype(f"<u{width}").view(np.uint8).compress(used.ravel())
+    control = extra[::4] | extra[1::4] << 2 | extra[2::4] << 4 | extra[3::4] << 6
+    return control.tobytes(), data.tobytes()
 
 
 def unpack_values(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The values that ``pack_values`` stored."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    values = np.zeros((count, 4), np.uint8)
-    values[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return values.view("<u4").ravel()
+    lengths = LENGTHS.take(np.frombuffer(control, np.uint8), axis=0).ravel()[:count]
+    width = 2 if lengths.max(initial=0) <= 2 else 4
+    used = np.ones((count, width), bool)
+    for byte in range(1, width):
+        used[:, byte] = lengths > byte
+    values = np.zeros(count * width, np.uint8)
+    values[np.flatnonzero(used)] = np.frombuffer(data, np.uint8)
+    return values.view(f"<u{width}").astype("<u4", copy=False)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, doc_id: str = "doc_id",
@@ -77,7 +85,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             found = [np.frombuffer(ids.as_py(), width) for ids in batch.column("ids")]
-            controls, datas = zip(*(pack_values(shared.value[ids]) for ids in found)) if found else ((), ())
+            controls, datas = zip(*(pack_values(shared.value.take(ids)) for ids in found)) if found else ((), ())
             sizes = np.array([len(ids) for ids in found], np.int64)
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
@@ -102,7 +110,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(controls: pa.Array, datas: pa.Array, sizes: pa.Array) -> pa.Array:
-        return pa.array([shared.value[unpack_values(c.as_py(), d.as_py(), n.as_py())].tobytes()
+        return pa.array([shared.value.take(unpack_values(c.as_py(), d.as_py(), n.as_py())).tobytes()
                          for c, d, n in zip(controls, datas, sizes)], pa.binary())
 
     # One row per file.

@@ -123,3 +123,11 @@ def test_words_have_the_ids_of_the_library(texts):
     texts += ["<|endoftext|> ended<|endoftext|>", "it's IT'S it'", "Straße... ÉTÉ"]
     expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
+@pytest.mark.parametrize("values", [[], [0], [255, 256, 65535], [65536, 1, 1 << 24, (1 << 32) - 1, 300]])
+def test_packed_values_come_back_in_as_few_bytes_as_they_need(values):
+    control, data = token_files.pack_values(np.array(values, "<u4"))
+    assert len(control) == -(-len(values) // 4)
+    assert len(data) == sum(max(1, -(-v.bit_length() // 8)) for v in values)
+    assert token_files.unpack_values(control, data, len(values)).tolist() == values
