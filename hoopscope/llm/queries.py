@@ -103,6 +103,16 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``url`` and ``verdict`` of the labelled pages: ``block`` for toxic or poor ones, ``allow`` for those known to be neither."""
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    # Of several labels of a page the strictest counts; "block" is the greater word.
+    verdicts = (labels.groupBy(F.col("doc_id").alias("page_id"))
+                .agg(F.max(F.when(bad, "block").when(~bad, "allow")).alias("verdict")))
+    return pages.select("page_id", "url").join(verdicts, "page_id").select("url", "verdict")
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page address: by the written rules, elsewhere by rules mined from what those decided."""
-    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    """Verdict on every page address: by the written rules, elsewhere by rules mined from the labelled pages."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES, labelled_urls(pages, read_table(spark, folder, "labels")))

@@ -36,13 +36,16 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(parts(host, r"\.", "host:"), parts(path, "/", "path:")))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.8, least: int = 10) -> DataFrame:
     """Rules ``tokens`` -> ``verdict`` with their ``confidence``, by FP-growth over token sets with their label.
 
     ``labelled`` has ``tokens`` and ``verdict``.  Rules below either threshold
     are pruned, and so are rules no surer than one on part of their tokens.
+    Each rule rests on ``least`` labelled addresses or more: a share of few
+    addresses could be a single one, whose every token would make a rule.
     """
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
+    items = stored(labelled.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items")), "labelled-urls")
+    support = min(1.0, max(support, least / max(items.count(), 1)))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
     rules = stored(found.where(F.col("consequent")[0].startswith(_VERDICT)).select(
         F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 99).alias("verdict"),
@@ -55,15 +58,17 @@ def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0
     return rules.join(weaker.select("tokens", "verdict").distinct(), ["tokens", "verdict"], "left_anti")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow", support: float = 0.01,
-               confidence: float = 0.8) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, default: str = "allow",
+               support: float = 0.01, confidence: float = 0.8) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` of the column ``url``.
 
     The longest written rule that fits decides.  Addresses without one are
-    judged by association rules, mined from all addresses that the written
-    rules decided: the surest rule whose tokens an address holds, of equally
-    sure ones the longer, then ``block`` before ``allow``; without any rule
-    the verdict is ``default``.  Columns of the four names are replaced.
+    judged by association rules, mined from ``labelled`` only (``url`` and
+    ``verdict``; null verdicts are ignored): the surest rule whose tokens an
+    address holds, of equally sure ones the longer, then ``block`` before
+    ``allow``; without any rule the verdict is ``default``.  The written rules
+    teach nothing: they are bound to their hosts.  Columns of the four names
+    are replaced.
 
     An inverted index maps each token to the rules it occurs in.  It is asked
     once for each different combination of indexed tokens, however many
@@ -74,8 +79,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow",
     pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     written = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     tokens = url_tokens(F.col("host"), F.col("path"))
-    labelled = pages.where("rule is not null").select(tokens.alias("tokens"), written[F.col("rule")].alias("verdict"))
-    mined = stored(mine_rules(labelled, support, confidence), "url-rules")
+    examples = labelled.where("verdict is not null").select(url_tokens(*host_and_path(F.col("url"))).alias("tokens"), "verdict")
+    mined = stored(mine_rules(examples, support, confidence), "url-rules")
     index = mined.select(F.explode("tokens").alias("token"), F.col("tokens").alias("needed"), "verdict", "confidence")
     # Each indexed token is in a share of at least ``support`` of the labelled addresses, so there are few.
     known = F.broadcast(index.agg(F.collect_set("token").alias("_known")))
