@@ -15,8 +15,14 @@ from hoopscope.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told; those without any letter go.
+
+    Without labelled documents to learn from, no language can be told, and all
+    documents with a letter stay.
+    """
     model = language.train_language_model(queries.training_rows(docs))
+    if not model.members:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identify_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
