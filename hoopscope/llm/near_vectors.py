@@ -22,24 +22,26 @@ def learn_rotation(sample: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np
 
     The sample is projected to its principal components; then codes are taken
     as signs, and the rotation that brings the data closest to its codes is
-    solved for, in turns.
+    solved for, in turns.  Vectors of fewer numbers than the code has bits get
+    random planes for the rest: a bit that is always zero would tell nothing,
+    and an empty byte would bring all rows together.
     """
     centre, bits = sample.mean(0), 8 * _BYTES
     data = sample - centre
     _, axes = np.linalg.eigh(data.T @ data)
     axes = axes[:, ::-1][:, :bits]
     data = data @ axes
-    turn = np.linalg.qr(np.random.default_rng(23).standard_normal((data.shape[1],) * 2))[0]
+    rng = np.random.default_rng(23)
+    turn = np.linalg.qr(rng.standard_normal((data.shape[1],) * 2))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(data @ turn > 0, 1.0, -1.0).T @ data)
         turn = (left @ right).T
-    return centre, axes @ turn
+    return centre, np.column_stack([axes @ turn, rng.standard_normal((len(axes), bits - axes.shape[1]))])
 
 
 def binary_codes(rows: np.ndarray, centre: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """Sign bits of the rotated rows, eight bytes each; short vectors leave the last bytes empty."""
-    codes = np.packbits((rows - centre) @ rotation > 0, axis=1)
-    return np.pad(codes, ((0, 0), (0, _BYTES - codes.shape[1])))
+    """Sign bits of the rotated rows, eight bytes each."""
+    return np.packbits((rows - centre) @ rotation > 0, axis=1)
 
 
 def near_vector_groups(vectors: DataFrame, least: float = 0.98, vec_id: str = "vec_id", embedding: str = "embedding",

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,33 @@ def test_links_of_near_vectors(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def pairs_near_the_limit(size, n):
+    """Random unit vectors, each followed by one at a cosine from 0.9801 to 0.983."""
+    rng = np.random.default_rng(size)
+    base, aside = rng.standard_normal((2, n, size))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside -= (aside * base).sum(1)[:, None] * base
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosine = rng.uniform(0.9801, 0.983, n)[:, None]
+    return np.stack([base, cosine * base + np.sqrt(1 - cosine ** 2) * aside], 1).reshape(-1, size)
+
+
+@pytest.mark.parametrize("size", [32, 64, 96])
+def test_index_finds_pairs_near_the_limit(spark, size):
+    values = pairs_near_the_limit(size, 1000)
+    table = spark.createDataFrame([(i, v.tolist(), 0, "x", "y") for i, v in enumerate(values)], SCHEMA.replace("float", "double"))
+    linked = np.triu(values @ values.T >= 0.98, 1).sum()
+    found = near_vectors.near_vector_groups(table).agg(F.sum("n_links")).first()[0] / 2
+    assert linked >= 1000 and 0.98 * linked <= found <= linked
+
+
+def test_no_byte_of_a_code_is_empty():
+    for size in (3, 20, 32, 64, 96):
+        values = pairs_near_the_limit(size, 500)
+        codes = near_vectors.binary_codes(values, *near_vectors.learn_rotation(values))
+        assert codes.shape == (1000, 8) and all(len(np.unique(column)) > 1 for column in codes.T)
+
+
 def test_queries_on_odd_tables(spark, odd):
     n = spark.read.parquet(f"{odd}/embeddings.parquet").count()
     assert queries.near_duplicate_vectors(spark, odd).count() == n
