@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopscope.functions.actions import action_code
-from hoopscope.schemas import OPP_COUNTERS
+from hoopscope.operators.counting import box_counters, pir_expr
+from hoopscope.schemas import COUNTERS, OPP_COUNTERS
 
 
 def game_participants(plays: DataFrame, team_box: DataFrame) -> DataFrame:
@@ -55,61 +56,19 @@ def plays_against(clean: DataFrame, participants: DataFrame) -> DataFrame:
                     participants).select("tournament_id", "team_name", "game_id", "seq", "action_code")
 
 
-def _n(code: str) -> Column:
-    return F.sum(F.when(F.col("action_code") == F.lit(code), F.col("n")).otherwise(F.lit(0)))
-
-
 def opponent_totals(counts: DataFrame, team_box: DataFrame) -> DataFrame:
     """Turn (tournament, team, action_code, n) counts into the 18 opponent counters.
 
     Every team of ``team_box`` gets a row, with zeros when it faced no play.
-    REB, TO and UNKNOWN count toward nothing.  ``opp_pir`` follows the
-    scraped formula without shots blocked (see ``performance_index``).
+    ``opp_pir`` follows the scraped formula without shots blocked (see
+    ``performance_index``).
     """
-    per_team = counts.groupBy("tournament_id", "team_name").agg(
-        _n("2PM").alias("opp_fg2m"),
-        (_n("2PM") + _n("2PA")).alias("opp_fg2a"),
-        _n("3PM").alias("opp_fg3m"),
-        (_n("3PM") + _n("3PA")).alias("opp_fg3a"),
-        _n("FTM").alias("opp_ftm"),
-        (_n("FTM") + _n("FTA")).alias("opp_fta"),
-        _n("OREB").alias("opp_oreb"),
-        _n("DREB").alias("opp_dreb"),
-        _n("AST").alias("opp_ast"),
-        _n("STL").alias("opp_stl"),
-        _n("TOV").alias("opp_tov"),
-        _n("BLK").alias("opp_blk"),
-        _n("BLKRec").alias("opp_blka"),
-        _n("PF").alias("opp_fc"),
-        (_n("PFRec") + _n("PFRecShot")).alias("opp_fd"),
-    )
+    per_team = (box_counters(counts, ["tournament_id", "team_name"]).drop("pir")
+                .withColumnsRenamed({c: f"opp_{c}" for c in COUNTERS}))
     teams = team_box.select("tournament_id", "team_name").dropDuplicates()
     filled = teams.join(per_team, ["tournament_id", "team_name"], "left").na.fill(0)
-    c = F.col
-    filled = filled.withColumns({
-        "opp_reb": c("opp_oreb") + c("opp_dreb"),
-        "opp_pts": 2 * c("opp_fg2m") + 3 * c("opp_fg3m") + c("opp_ftm"),
-    })
-    filled = filled.withColumn("opp_pir", pir_expr("opp_", blka=False))
-    return filled.select("tournament_id", "team_name",
-                         *[c(x).cast("bigint").alias(x) for x in OPP_COUNTERS])
-
-
-def pir_expr(prefix: str = "", blka: bool = False) -> Column:
-    """Performance index of counters named ``<prefix><counter>``.
-
-    ``pts + reb + ast + stl + blk + fd - missed field goals - missed free
-    throws - tov - fc``; the standard form also subtracts shots blocked.
-    """
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
-    value = (
-        c("pts") + c("reb") + c("ast") + c("stl") + c("blk") + c("fd")
-        - (c("fg2a") + c("fg3a") - c("fg2m") - c("fg3m"))
-        - (c("fta") - c("ftm")) - c("tov") - c("fc")
-    )
-    return value - c("blka") if blka else value
+    filled = filled.withColumn("opp_pir", pir_expr("opp_").cast("bigint"))
+    return filled.select("tournament_id", "team_name", *OPP_COUNTERS)
 
 
 def opponent_box_score(kept_plays: DataFrame, participants: DataFrame,
@@ -143,22 +102,22 @@ def performance_index(opponent_box: DataFrame) -> DataFrame:
     )
 
 
-def latest_page_counts(raw_plays: DataFrame) -> DataFrame:
-    """Plays per latest page capture, side and action code, straight from raw rows.
+def latest_page_counts(raw_plays: DataFrame, *by: str) -> DataFrame:
+    """Plays per latest page capture, side and action code (and ``by``), straight from raw rows.
 
     Rows are grouped by page capture (game_id, button_idx, fetched_at),
     team names, side and action code, collecting the set of ``row_idx``:
     copies of a row share it, so the set size counts each row once, and the
     sets are built on the map side, so the raw rows never shuffle.  Only the
     newest capture of each page is kept.  Result: (tournament_id, game_id,
-    button_idx, local, visitor, side, action_code, n), a few dozen rows per
-    game page.
+    button_idx, local, visitor, side, action_code, *by, n), a few dozen rows
+    per game page.
     """
     per_capture = (
         raw_plays.select("tournament_id", "game_id", "button_idx", "fetched_at", "local", "visitor",
-                         "side", action_code(F.col("action")).alias("action_code"), "row_idx")
+                         "side", action_code(F.col("action")).alias("action_code"), *by, "row_idx")
         .groupBy("tournament_id", "game_id", "button_idx", "fetched_at", "local", "visitor", "side",
-                 "action_code")
+                 "action_code", *by)
         .agg(F.size(F.collect_set("row_idx")).cast("bigint").alias("n"))
     )
     page = Window.partitionBy("game_id", "button_idx")

@@ -90,15 +90,21 @@ WITH rows AS (
     f"WHERE NOT coalesce({cond}, false)\n" for name, cond in _CHECKS)
 
 UPSERT_PLAYER_BOX_SQL = "WITH " + _CLASSIFIED + ", shaped AS (" + _PLAYER_SHAPED + """),
-newest AS (SELECT tournament_id, team_name, max(fetched_at) AS newest FROM box_rows GROUP BY ALL),
+usable AS (
+  SELECT tournament_id, team_name, fetched_at FROM (SELECT DISTINCT * FROM box_rows)
+  GROUP BY ALL HAVING count(*) > 5
+),
+newest AS (
+  SELECT tournament_id, team_name, max(fetched_at) AS newest
+  FROM usable SEMI JOIN shaped USING (tournament_id, team_name, fetched_at) GROUP BY ALL
+),
 page AS (
   SELECT s.* FROM shaped s JOIN newest n USING (tournament_id, team_name)
   WHERE s.fetched_at = n.newest
   QUALIFY row_number() OVER (PARTITION BY tournament_id, team_name, player ORDER BY row_pos) = 1
 )
 SELECT """ + _PLAYER_COLUMNS + """ FROM (SELECT DISTINCT * FROM player_box) p
-WHERE NOT EXISTS (SELECT 1 FROM box_rows b
-                  WHERE b.tournament_id = p.tournament_id AND b.team_name = p.team_name)
+ANTI JOIN newest USING (tournament_id, team_name)
 UNION ALL
 SELECT """ + _PLAYER_COLUMNS + """ FROM page
 """

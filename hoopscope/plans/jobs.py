@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hoopscope.operators import boxscores as bx
+from hoopscope.operators import games
 from hoopscope.operators import opponents as op
 from hoopscope.operators import players as pl
 from hoopscope.operators import teams as tm
@@ -147,6 +148,17 @@ def opponent_box_from_logs(raw_plays: DataFrame, team_box: DataFrame, out: str)
     return read_written(spark, f"{out}/opponent_box", OPPONENT_BOX).select(*OPPONENT_BOX_COLUMNS)
 
 
+def game_box_scores(raw_plays: DataFrame, out: str) -> DataFrame:
+    """Raw plays to the stored box score of every player in every game (``game_box``, by tournament).
+
+    A rerun replaces the whole table.  Returns it as stored.
+    """
+    table = games.game_box_scores(op.latest_page_counts(raw_plays, "player"))
+    path = f"{out}/game_box"
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tournament_id").parquet(path)
+    return read_written(raw_plays.sparkSession, path, table.schema).select(*table.columns)
+
+
 def _rows_per_tournament(df: DataFrame, output: str) -> DataFrame:
     return df.groupBy("tournament_id").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(output).alias("output"), "tournament_id", "rows")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopscope.operators import opponents as op, teams as tm
+from hoopscope.operators import audit, games, opponents as op, teams as tm
 from hoopscope.plans import clean
 from hoopscope.sources.tables import read_table
 
@@ -96,6 +96,24 @@ def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
     return tm.min_max_scale(tm.team_ratings(_team_stats(spark, folder)))
 
 
+def team_heat_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat and colour depth of every figure in the efficiency table of each tournament."""
+    return tm.team_heat_table(efficiency_table(spark, folder))
+
+
+def tournament_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings of every tournament from the final scores of its games."""
+    raw, teams = _tables(spark, folder)
+    return games.tournament_standings(audit.game_final_scores(raw), teams)
+
+
+def reconcile_team_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's stored totals against those counted from its play-by-play: missing games and wrong figures."""
+    raw, teams = _tables(spark, folder)
+    counts = op.latest_page_counts(raw)
+    return games.reconcile_team_totals(teams, counts, op.game_participants(counts, teams))
+
+
 def efficiency_table(spark: SparkSession, folder: str) -> DataFrame:
     """Teams ranked by net rating in each tournament."""
     return tm.efficiency_table(tm.team_ratings(_team_stats(spark, folder)))

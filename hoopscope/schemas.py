@@ -21,6 +21,9 @@ COUNTER_HEADINGS = [
 
 OPP_COUNTERS = [f"opp_{c}" for c in COUNTERS]
 
+# A statistics page with fewer rows than this was cut off while loading.
+MIN_TABLE_ROWS = 6
+
 RAW_PLAY_COLUMNS = [
     "tournament_id", "game_id", "button_idx", "row_idx", "local", "visitor",
     "period", "time", "player", "action", "side", "score_home", "score_away",
