@@ -27,7 +27,7 @@ from hoopscope.schemas import (OPPONENT_BOX, OPPONENT_BOX_COLUMNS, PLAYER_BOX, P
                                RAW_PLAY_COLUMNS, TEAM_BOX, TEAM_BOX_COLUMNS)
 from hoopscope.sources import files
 from hoopscope.sources import pages as pg
-from hoopscope.sources.tables import read_written
+from hoopscope.sources.tables import read_written, written_once
 
 PARTICIPANTS = StructType([
     StructField("tournament_id", StringType()), StructField("game_id", StringType()),
@@ -38,12 +38,6 @@ BOX_ROW_COLUMNS = ["tournament_id", "team_name", "title", "total_label", "cells"
                    "row_pos"]
 
 
-def written_once(table: DataFrame, path: str) -> DataFrame:
-    """Rows that several later steps read, stored so that the pages behind them are parsed once."""
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return read_written(table.sparkSession, path, table.schema)
-
-
 def all_box_rows(snapshots: DataFrame, box_rows: DataFrame) -> DataFrame:
     """Statistics-page rows: extracted from stored pages, plus the rows extracted earlier."""
     extracted = pg.extract_box_rows(snapshots, with_capture_time=True).select(*BOX_ROW_COLUMNS)

@@ -20,3 +20,9 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     as text even when their values look like numbers.
     """
     return spark.read.schema(schema).parquet(path)
+
+
+def written_once(table: DataFrame, path: str) -> DataFrame:
+    """Rows that several later steps read, stored so that what is behind them is computed once."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return read_written(table.sparkSession, path, table.schema)
