@@ -47,6 +47,21 @@ RAW_PLAYS = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("tournament_id", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("final_url", T.StringType()),
+    T.StructField("round", T.IntegerType()),
+    T.StructField("team_name", T.StringType()),
+    T.StructField("game_id", T.StringType()),
+    T.StructField("period_label", T.StringType()),
+    T.StructField("button_idx", T.IntegerType()),
+    T.StructField("html", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
 TEAM_BOX = T.StructType(
     [T.StructField("tournament_id", T.StringType()),
      T.StructField("team_name", T.StringType()),
