@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hoopscope.llm import (language, near_vectors, neighbours, packing, repeats, sentencepieces, simhash,
-                           token_counts, token_files, url_rules)
+                           token_counts, token_files, url_rules, whitening)
 from hoopscope.llm.storage import stored
 from hoopscope.session import run_dir
 from hoopscope.sources.tables import read_table
@@ -116,3 +116,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page address: by the written rules, elsewhere by rules mined from the labelled pages."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, URL_RULES, labelled_urls(pages, read_table(spark, folder, "labels")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, each scaled to unit variance."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
