@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hoopscope.llm import (language, near_vectors, neighbours, packing, repeats, sentencepieces, simhash,
+from hoopscope.llm import (language, near_vectors, neighbours, packing, personal_data, repeats, sentencepieces, simhash,
                            token_counts, token_files, url_rules, whitening)
 from hoopscope.llm.storage import stored
 from hoopscope.session import run_dir
@@ -122,3 +122,17 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on the four leading principal components, each scaled to unit variance."""
     found = whitening.whiten(read_table(spark, folder, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def _span_list(spans) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the patterns find, and all spans."""
+    examples = spark.createDataFrame(personal_data.example_texts(), "text string, spans array<struct<kind:string,start:int,end:int>>")
+    tagger = personal_data.train_tagger(examples)
+    found = read_table(spark, folder, "documents").select("doc_id", personal_data.personal_data(F.col("text"), tagger).alias("found"))
+    base = F.filter("found", lambda s: s["by_pattern"])
+    counts = [F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list(base), 256).alias("base_sha256"), _span_list(F.col("found")).alias("spans"))
