@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 
@@ -16,8 +15,7 @@ from hoopscope.llm.word_ids import text_pieces
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 BLOCK = 4096          # words of one group that are compared with each other in one task
 _TILE = 256
-_CELLS = 1 << 24      # characters compared at once
-_HELD = 200_000
+_HELD = 400_000
 
 
 def _lower(word: str) -> str:
@@ -33,62 +31,72 @@ def count_words(docs: DataFrame, least: int = 6, often: int = 5, text: str = "te
     they are shuffled.
     """
     def count(batches):
-        total: Counter[str] = Counter()
+        runs: Counter[str] = Counter()
 
         def batch_of(found):
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+            total: Counter[str] = Counter()
+            for run, n in found.items():
+                if len(run) >= least:
+                    total[_lower(run)] += n
+            return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())],
                                               ["word", "n"])
 
         for batch in batches:
             for body in batch.column(0).to_pylist():
                 for piece in text_pieces(body or ""):
-                    total.update(LETTERS.findall(piece))
-                if len(total) > _HELD:
-                    yield batch_of(total)
-                    total = Counter()
-        yield batch_of(total)
-
-    lower = F.arrow_udf("string")(lambda words: pa.array([_lower(w) for w in words.to_pylist()], pa.string()))
-    runs = (docs.select(text).mapInArrow(count, "word string, n bigint").where(F.char_length("word") >= least)
-            .groupBy("word").agg(F.sum("n").alias("n")))
-    return runs.groupBy(lower("word").alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= often)
-
-
-def _codes(words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of the words, padded to ``width`` at the end and, read backwards, at the front."""
-    left = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
-    right = np.frombuffer("".join(w[::-1].ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
-    return left.reshape(-1, width), right.reshape(-1, width)
+                    runs.update(LETTERS.findall(piece))
+                if len(runs) > _HELD:
+                    yield batch_of(runs)
+                    runs = Counter()
+        yield batch_of(runs)
+
+    return (docs.select(text).mapInArrow(count, "word string, n bigint")
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= often))
+
+
+def _codes(words: list[str], width: int) -> np.ndarray:
+    """Code points of the words, padded to ``width``: one row for each place, one column for each word."""
+    codes = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
+    kind = np.uint8 if codes.max(initial=0) < 256 else np.uint32
+    return np.ascontiguousarray(codes.reshape(-1, width).T, kind)
+
+
+def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many places from the first on every two words have in common."""
+    same = np.ones((one.shape[1], other.shape[1]), bool)
+    total = np.zeros(same.shape, np.uint8 if len(one) < 256 else np.int32)
+    for x, y in zip(one, other):
+        same &= x[:, None] == y
+        if not same.any():
+            break
+        total += same
+    return total.astype(np.int32)
 
 
-def near_pairs(words: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of words one edit apart; ``words`` are sorted by ``groups``, and pairs within a group are all found.
+def near_pairs(words: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of words of one group that are one edit apart, and how much the two share at the start.
 
-    Words are cut into tiles, and each tile is compared as a whole with those
-    that hold words of its groups.  What two words share at the start and at
-    the end reaches the longer length minus one exactly if a single insertion,
-    deletion or replacement parts them.
+    ``words`` are sorted by ``groups``.  They are cut into tiles, and each tile
+    is compared as a whole with those that hold words of its groups.  What two
+    words share at the start and at the end reaches the longer length minus
+    one exactly if a single insertion, deletion or replacement parts them.
     """
-    sizes = np.array([len(w) for w in words])
-    tile = max(1, min(_TILE, math.isqrt(_CELLS // int(sizes.max(initial=1)))))
-    tiles = [slice(at, at + tile) for at in range(0, len(words), tile)]
-    found = [(np.zeros(0, np.int64),) * 2]
+    sizes = np.array([len(w) for w in words], np.int32)
+    tiles = [slice(at, at + _TILE) for at in range(0, len(words), _TILE)]
+    found = [(np.zeros(0, np.int64),) * 3]
     for t, one in enumerate(tiles):
         for other in tiles[t:]:
             if groups[other][0] > groups[one][-1]:
                 break
             width = int(max(sizes[one].max(), sizes[other].max())) + 1
+            starts = _shared(_codes(words[one], width), _codes(words[other], width))
+            ends = _shared(_codes([w[::-1] for w in words[one]], width), _codes([w[::-1] for w in words[other]], width))
             a, b = sizes[one][:, None], sizes[other]
-            shared = np.zeros((a.shape[0], len(b)), np.int64)
-            for x, y in zip(_codes(words[one], width), _codes(words[other], width)):
-                shared += (x[:, None] != y).argmax(axis=2)
-            # Of equal words nothing differs, so argmax gives 0 and they are no pair, unless of one letter.
-            near = (shared >= np.maximum(a, b) - 1) & (np.abs(a - b) <= 1)
-            i, j = np.nonzero(near)
-            found.append((i + one.start, j + other.start))
-    left, right = (np.concatenate(side) for side in zip(*found))
-    different = np.array([words[i] != words[j] for i, j in zip(left.tolist(), right.tolist())], bool)
-    return left[different], right[different]
+            near = (starts + ends >= np.maximum(a, b) - 1) & (np.abs(a - b) <= 1) & (groups[one][:, None] == groups[other])
+            i, j = np.nonzero(near & (starts < np.maximum(a, b)))  # equal words are no pair
+            once = i + one.start < j + other.start
+            found.append((i[once] + one.start, j[once] + other.start, starts[i[once], j[once]]))
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -96,7 +104,9 @@ def near_words(words: DataFrame) -> DataFrame:
 
     An edit leaves the first or the second half of the shorter word whole, so
     near words meet in a group with an equal half.  Groups too large for a task
-    are cut into blocks, and every two blocks are compared in a task.
+    are cut into blocks, and every two blocks are compared in a task.  Words
+    that meet several times are reported once: where their first halves are
+    equal if they are, and where their own two blocks meet.
     """
     size = F.char_length("word")
     keys = []
@@ -109,20 +119,24 @@ def near_words(words: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("held") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("word"), blocks).cast("int")
     dealt = (keyed.join(counts, "key").select("key", "word", "n", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("far"))
-             .select("key.*", F.least("own", "far").alias("low"), F.greatest("own", "far").alias("high"), "word", "n"))
+             .select("key.*", F.least("own", "far").alias("low"), F.greatest("own", "far").alias("high"), "own", "word", "n"))
     group = ["shorter", "end", "half", "low", "high"]
 
     def compare(batches):
         held: list[tuple] = []
 
         def pairs(rows):
+            shorter, end, _, low, high, own, words, n = zip(*rows)
             groups = np.cumsum([0] + [a[:5] != b[:5] for a, b in zip(rows, rows[1:])])
-            words = [r[5] for r in rows]
-            left, right = (side.tolist() for side in near_pairs(words, groups))
-            found = {(words[a], words[b], rows[b][6]) for a, b in zip(left, right)}
-            found |= {(words[b], words[a], rows[a][6]) for a, b in zip(left, right)}
-            columns = list(zip(*found)) or [[]] * 3
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))],
+            left, right, start = near_pairs(list(words), groups)
+            size, least = np.array([len(w) for w in words]), np.array(shorter)
+            once = np.minimum(size[left], size[right]) == least[left]
+            once &= (np.array(end)[left] == 0) | (start < least[left] // 2)
+            once &= (np.array(own)[left] != np.array(own)[right]) | (np.array(low) == np.array(high))[left]
+            left, right = left[once], right[once]
+            one, other = pa.array(np.concatenate([left, right])), pa.array(np.concatenate([right, left]))
+            words = pa.array(words, pa.string())
+            return pa.RecordBatch.from_arrays([words.take(one), words.take(other), pa.array(n, pa.int64()).take(other)],
                                               ["word", "other", "n"])
 
         for batch in batches:
@@ -134,8 +148,8 @@ def near_words(words: DataFrame) -> DataFrame:
         if held:
             yield pairs(held)
 
-    return (dealt.select(*group, "word", "n").repartition(*group).sortWithinPartitions(*group)
-            .mapInArrow(compare, "word string, other string, n bigint").distinct())
+    return (dealt.select(*group, "own", "word", "n").repartition(*group).sortWithinPartitions(*group)
+            .mapInArrow(compare, "word string, other string, n bigint"))
 
 
 def spelling_variants(words: DataFrame, times: int = 5) -> DataFrame:
