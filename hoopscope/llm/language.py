@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from itertools import combinations
 
 import numpy as np
@@ -143,10 +143,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     Columns of these two names are replaced; all others, nulls included, are
     kept.  A null text, or one without a letter, is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Broadcasts name classes instead of carrying them, so plain values are sent: executors need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(asdict(model))
 
     def judge(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        plain = shared.value
+        model = LanguageModel(plain["size"], Choice(**plain["family"]), {n: Choice(**c) for n, c in plain["members"].items()})
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     found = F.pandas_udf(judge, "lang_pred string, score double")(F.col(text))
     return (docs.drop("lang_pred", "score").withColumn("_found", found)

@@ -86,7 +86,7 @@ def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

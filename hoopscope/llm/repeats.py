@@ -9,28 +9,33 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from hoopscope.llm.storage import stored, stored_by
+from hoopscope.llm.storage import packed_columns, stored, stored_by
 
-GRAM = 128   # bytes of the strings that anchor a window
 STARTS = 32  # window starts, relative to their anchor, that are compared together
-_STEP = 1 << 22
+_STEP = 1 << 19
 _GROUP = 512
 _CORE, _LAST = 256, 257
 
 _MIX = np.random.default_rng(11).integers(0, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def anchor_size(length: int) -> int:
+    """Bytes of the strings that anchor windows of ``length`` bytes: the largest power of two up to a third of it."""
+    return 1 << max(length // 3, 2).bit_length() - 1
+
+
 def window_anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """For every window of ``length`` bytes, where its anchor starts: the leftmost ``GRAM``-byte string of least hash.
+    """For every window of ``length`` bytes, where its anchor starts: the leftmost string of ``anchor_size`` with the least hash.
 
     The anchor depends on nothing but the window's bytes, so equal windows
     have equal anchors at equal places.
     """
-    found, span = [], length - GRAM + 1
+    gram = anchor_size(length)
+    found, span = [], length - gram + 1
     for start in range(0, len(text) - length + 1, _STEP):
         part = text[start:start + _STEP + length - 1]
         value = _MIX[part]
-        for reach in (2 ** n for n in range(GRAM.bit_length() - 1)):  # hash of 2, 4, ... GRAM bytes from each place
+        for reach in (2 ** n for n in range(gram.bit_length() - 1)):  # hash of 2, 4, ... bytes from each place
             value = value[:-reach] * np.uint64(0x9E3779B97F4A7C15) + (value[reach:] ^ (value[reach:] >> np.uint64(29)))
         value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
         value = value >> np.uint64(24) << np.uint64(24) | np.arange(len(value), dtype=np.uint64)
@@ -53,8 +58,9 @@ def _anchor_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return anchors[first], first, np.append(first[1:], len(anchors)) - 1
 
 
-def _anchor_hashes(text: bytes, anchors: np.ndarray) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(text[a:a + GRAM]) - 2 ** 63 for a in anchors.tolist()]
+def _anchor_hashes(text: bytes, anchors: np.ndarray, length: int) -> list[int]:
+    size = anchor_size(length)
+    return [xxhash.xxh3_64_intdigest(text[a:a + size]) - 2 ** 63 for a in anchors.tolist()]
 
 
 def repeated_starts(groups: np.ndarray, lefts: list[bytes], rights: list[bytes]) -> list[int]:
@@ -123,7 +129,7 @@ def _pieces(text: bytes, wanted: set[int], length: int) -> dict[tuple[bytes, byt
     found: dict[tuple[bytes, bytes, bytes], list[int]] = {}
     anchors, firsts, lasts = _anchor_runs(text, length)
     for anchor, first, last, value in zip(anchors.tolist(), firsts.tolist(), lasts.tolist(),
-                                          _anchor_hashes(text, anchors)):
+                                          _anchor_hashes(text, anchors, length)):
         if value in wanted:
             for part in range((anchor - last) // STARTS, (anchor - first) // STARTS + 1):
                 high = anchor - part * STARTS
@@ -204,7 +210,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
 
     def anchors(batches):
         for batch in batches:
-            found = [_anchor_hashes(t, _anchor_runs(t, length)[0])
+            found = [_anchor_hashes(t, _anchor_runs(t, length)[0], length)
                      for t in (b.encode("utf-8", "replace") for b in batch["body"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["key"].cast(pa.binary()), pa.array(found, pa.list_(pa.int64()))],
                                              ["key", "anchors"])
@@ -252,6 +258,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
 
     done = texts.join(spans, "key", "left").select("key", "copies", "body", "spans").mapInArrow(
         strip, "key binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string")
-    kept = [F.when(F.col("_has"), F.col("_done.kept")).alias(text) if c == text else F.col(c) for c in rest.columns]
-    return (rest.withColumn("_key", key).withColumn("_has", F.col(text).isNotNull()).drop(text).join(done.select(F.col("key").alias("_key"), F.struct(*added, "kept").alias("_done")), "_key")
-            .select(*kept, *[f"_done.{c}" for c in added]))
+    others = F.struct(F.col(text).isNotNull().alias("has_text"), packed_columns(rest, text).alias("columns"))
+    kept = [F.when(F.col("doc.has_text"), F.col("kept")).alias(text) if c == text else F.col("doc.columns").getField(c).alias(c)
+            for c in rest.columns]
+    return rest.select(key.alias("key"), others.alias("doc")).join(done, "key").select(*kept, *added)

@@ -7,12 +7,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from hoopscope.llm.components import connected_components, group_labels
-from hoopscope.llm.storage import stored
+from hoopscope.llm.storage import packed_columns, stored
 
 _STEP = 1 << 16
+LONGEST = 1024  # fingerprints of a posting list that are compared with each other
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -38,13 +39,18 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * votes > len(starts), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataFrame:
-    """``docs`` with a bigint column ``fingerprint`` (replaced if present)."""
+def text_fingerprint(text: Column, shingle: int = 3) -> Column:
+    """Fingerprint of each text (see ``fingerprint``) as a bigint."""
     @F.arrow_udf("bigint")
     def prints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64())
 
-    return docs.withColumn("fingerprint", prints(F.col(text)))
+    return prints(text)
+
+
+def with_fingerprint(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataFrame:
+    """``docs`` with a bigint column ``fingerprint`` (replaced if present)."""
+    return docs.withColumn("fingerprint", text_fingerprint(F.col(text), shingle))
 
 
 def _close_links(members: np.ndarray, free: list[int], bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,34 +67,66 @@ def _close_links(members: np.ndarray, free: list[int], bits: int) -> tuple[np.nd
     return members[linked].view(np.int64), members[labels[linked]].view(np.int64)
 
 
+def _tallied_links(members: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that hold together the members at most ``bits`` bits apart, by counting the positional bytes they share."""
+    values = np.sort(members.astype(np.int64))
+    places = values.view(np.uint8).reshape(-1, 8)
+    shared = np.zeros((len(values), len(values)), np.uint8)
+    for column in places.T:
+        shared += column[:, None] == column
+    left, right = np.nonzero(np.triu(shared >= 8 - bits, 1))
+    near = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= bits
+    labels = group_labels(len(values), left[near], right[near])
+    linked = labels != np.arange(len(values))
+    return values[linked], values[labels[linked]]
+
+
+def _kept(fingerprint: Column, places: tuple[int, ...]) -> Column:
+    """The fingerprint with only the bytes at ``places``."""
+    mask = sum(255 << (8 * b) for b in places)
+    return fingerprint.bitwiseAND(F.lit(mask - 2 ** 64 if mask >> 63 else mask))
+
+
 def link_fingerprints(prints: DataFrame, bits: int = 2) -> DataFrame:
     """Links (``a``, ``b``) whose components are those of all pairs at most ``bits`` (1 to 3) bits apart.
 
-    ``prints`` holds distinct values in ``fingerprint``.  Two fingerprints at
-    most ``bits`` bits apart share at least ``8 - bits`` of their 8 positional
-    bytes.  The posting lists are therefore keyed by that many bytes with
-    their positions: two fingerprints meet exactly if their tally of shared
-    bytes reaches the guaranteed minimum.  (Lists of single bytes would each
-    hold a 256th of all rows.)  The distances are then verified on the free
-    bytes.  A list holds at most ``256 ** bits`` values, and a spanning set of
-    its links is returned instead of every pair.
+    ``prints`` holds distinct values in ``fingerprint``.  The inverted index
+    has four lanes of two positional bytes.  ``bits`` differing bits spoil at
+    most as many lanes, so near fingerprints share the others, and posting
+    lists are kept for each combination of that many lanes.  Within a list the
+    shared positional bytes of every pair are tallied; pairs that reach the
+    guaranteed minimum of ``8 - bits`` are verified bit by bit.
+
+    A list of more than ``LONGEST`` values is split by further bytes, until its
+    values differ in ``bits`` bytes only: at most ``256 ** bits`` of them.  A
+    spanning set of the links is returned instead of every pair.
     """
+    lanes = [tuple(b for lane in chosen for b in (2 * lane, 2 * lane + 1)) for chosen in combinations(range(4), 4 - bits)]
+    value = F.col("fingerprint")
+    keys = F.array(*[F.struct(F.lit(n).alias("lanes"), _kept(value, places).alias("shared")) for n, places in enumerate(lanes)])
+    # Two tasks may hold all fingerprints after the grouping before; the index has several rows for each.
+    posted = stored(prints.select("fingerprint").repartition("fingerprint").select("fingerprint", F.explode(keys).alias("key")),
+                    "postings")
+    sizes = stored(posted.groupBy("key").agg(F.count("*").alias("held")).where("held > 1"), "posting-lists")
+    met = posted.join(sizes, "key")
+    lists = (met.where(F.col("held") <= LONGEST).groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
+             .select(F.lit(-1).alias("free"), "members"))
+    # Every way to leave ``bits`` bytes free among those outside the lanes of a long list.
     free = list(combinations(range(8), bits))
-    masks = [~sum(255 << (8 * b) for b in places) & (2 ** 64 - 1) for places in free]
-    keys = F.array(*[F.struct(F.lit(n).alias("free"), F.col("fingerprint").bitwiseAND(
-        F.lit(mask - 2 ** 64 if mask >> 63 else mask)).alias("shared")) for n, mask in enumerate(masks)])
-    lists = (prints.select("fingerprint", F.explode(keys).alias("key"))
-             .groupBy("key.free", "key.shared").agg(F.collect_list("fingerprint").alias("members"))
-             .where(F.size("members") > 1).select("free", "members"))
+    ways = F.array(*[F.array(*[F.struct(F.lit(n).alias("free"), _kept(value, tuple(set(range(8)) - set(chosen))).alias("shared"))
+                               for n, chosen in enumerate(free) if not set(chosen) & set(places)]) for places in lanes])
+    split = (met.where(F.col("held") > LONGEST).select("fingerprint", F.explode(F.get(ways, F.col("key.lanes"))).alias("key"))
+             .groupBy("key").agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1)
+             .select("key.free", "members"))
 
     def verify(batches):
         for batch in batches:
-            found = [_close_links(np.array(members), free[n], bits)
+            found = [_tallied_links(np.array(members), bits) if n < 0 else _close_links(np.array(members), free[n], bits)
                      for n, members in zip(batch["free"].to_pylist(), batch["members"].to_pylist())]
             ends = [np.concatenate([f[k] for f in found]) if found else np.array([], np.int64) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], ["a", "b"])
 
-    return lists.mapInArrow(verify, "a bigint, b bigint")
+    return lists.unionByName(split).mapInArrow(verify, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", bits: int = 2) -> DataFrame:
@@ -111,11 +149,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", bits: int = 2
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3,
                          bits: int = 2) -> DataFrame:
-    """One row of each near-duplicate group, all columns kept: the smallest id, of equal ids any one row."""
-    columns = docs.columns
-    marked = stored(with_fingerprint(docs, text, shingle).withColumn("_row", F.monotonically_increasing_id()),
-                    "fingerprints")
-    groups = near_duplicate_groups(marked.select(F.col(doc_id).alias("id"), "_row", "fingerprint"), "id", bits)
-    first = F.struct(F.col("id").isNull().alias("last"), "id", "_row")
-    keepers = groups.groupBy("group_root").agg(F.min(first).alias("keep")).select("keep._row")
-    return marked.join(keepers, "_row", "left_semi").select(*columns)
+    """One row of each near-duplicate group, with all its columns: the smallest id, of equal ids any one row.
+
+    A null id stays only where its group has no other.  Texts without words,
+    null ones included, are copies of each other.
+    """
+    marked = stored(docs.select(packed_columns(docs).alias("doc"), F.col(doc_id).alias("id"),
+                                F.monotonically_increasing_id().alias("row"),
+                                text_fingerprint(F.col(text), shingle).alias("fingerprint")), "fingerprints")
+    groups = near_duplicate_groups(marked.select("id", "row", "fingerprint"), "id", bits)
+    first = F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    keepers = groups.groupBy("group_root").agg(F.min(first).alias("keep")).select("keep.row")
+    return marked.join(keepers, "row", "left_semi").select("doc.*")

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from hoopscope.session import run_dir
 
 
+def packed_columns(table: DataFrame, *without: str) -> Column:
+    """All columns of a table but some as one struct: whatever their names, they cannot clash with others beside it."""
+    names = ["`" + c.replace("`", "``") + "`" for c in table.columns if c not in without]
+    return F.struct(*names) if names else F.struct(F.lit(0))
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` as Parquet to a new shared folder and read it back.
 

@@ -52,26 +52,38 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     # Two bytes hold any id of a vocabulary up to 65,536, which halves what is stored and shuffled on the way.
     width = "<u2" if max(word_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        end = np.array([end_id], width).tobytes()
-        return pa.array([np.frombuffer(ids, "<u4").astype(width).tobytes() + end
-                         for ids in word_encoder(tokenizer).encode(texts.to_pylist())], pa.binary())
-
-    encoded = stored(docs.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("ids")), "token-ids")
+    def encode(batches):
+        """Ids of every document, and in a last row how often the task met each id."""
+        end, total, encoder = np.array([end_id], width).tobytes(), np.zeros(end_id + 1, np.int64), word_encoder(tokenizer)
+        kind = pa.null()
+        for batch in batches:
+            kind = batch.column(0).type
+            ids = [np.frombuffer(found, "<u4").astype(width).tobytes() + end for found in encoder.encode(batch.column(1).to_pylist())]
+            more = np.bincount(np.frombuffer(b"".join(ids), width), minlength=len(total))
+            more[:len(total)] += total
+            total = more
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
+        if kind != pa.null():
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())], names)
+
+    names = ["doc_id", "ids", "met"]
+    written = stored(docs.select(doc_id, text).mapInArrow(
+        encode, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, ids binary, met binary"), "token-ids")
+    encoded = written.where("ids is not null").select("doc_id", "ids")
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width))
-            if len(more) > len(total):
-                total, more = more, total
-            total[:len(more)] += more
+            for met in batch.column(0):
+                more = np.frombuffer(met.as_py(), np.int64).copy()
+                if len(more) > len(total):
+                    total, more = more, total
+                total[:len(more)] += more
         used = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
     # At most one row per entry of the tokenizer's vocabulary.
-    ranks = (encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    ranks = (written.where("met is not null").select("met").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "id").collect())
     spark = docs.sparkSession
     (spark.createDataFrame([(rank, row["id"]) for rank, row in enumerate(ranks)], "rank bigint, id bigint")

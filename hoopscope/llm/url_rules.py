@@ -7,7 +7,7 @@ import string
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hoopscope.llm.storage import stored
+from hoopscope.llm.storage import packed_columns, stored
 
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _VERDICT = "verdict:"
@@ -75,7 +75,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, def
     addresses share it.
     """
     host, path = host_and_path(F.col("url"))
-    pages = pages.drop("host", "path", "rule", "verdict").withColumn("host", host).withColumn("path", path)
+    rest = pages.drop("host", "path", "rule", "verdict")
+    pages = pages.select(packed_columns(rest).alias("page"), F.col("url"), host.alias("host"), path.alias("path"))
     pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     written = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     tokens = url_tokens(F.col("host"), F.col("path"))
@@ -96,4 +97,4 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, def
     judged = judged.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_PARTS - 1).cast("bigint"))))
     return (pages.join(judged, ["_tokens", "_part"], "left")
             .withColumn("verdict", F.coalesce(written[F.col("rule")], "_mined", F.lit(default)))
-            .drop("_tokens", "_part", "_mined"))
+            .select("page.*", "host", "path", "rule", "verdict"))

@@ -12,7 +12,7 @@ from hoopscope.llm.workers import worker_state
 
 _PIECE = 1 << 20
 _GROUP = 1 << 21
-_KNOWN = 800_000
+_KNOWN = 150_000
 _MARK = "\0"
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 # Latin letters that normalisation leaves as they are, then ASCII punctuation.
@@ -29,34 +29,44 @@ def text_pieces(text: str, size: int = _PIECE) -> Iterator[str]:
         at = end
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for, and lists the fresh ones."""
+class _Values(dict):
+    """Values by word.  Unknown words are taken from ``older`` if it has them, else listed as fresh."""
 
-    def __init__(self):
+    def __init__(self, older: dict[str, bytes]):
         super().__init__()
-        self.fresh: list[str] = []
+        self.older, self.fresh = older, []
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.fresh.append(word)
-        return number
+    def __missing__(self, word: str) -> bytes:
+        value = self.older.get(word)
+        if value is None:
+            self.fresh.append(word)
+            value = b""
+        self[word] = value
+        return value
 
 
 class KnownWords:
-    """What a function gives for each word, computed once for each different word and joined by text."""
+    """What a function gives for each word, computed once for each different word and joined by text.
+
+    When ``_KNOWN`` words are known, they become the older half and those asked
+    for again move on, so that frequent words are never computed twice and
+    memory stays bounded.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
-        self.compute, self.numbers, self.values = compute, _Numbers(), []
+        self.compute, self.known = compute, _Values({})
 
     def of_words(self, texts: list[list[str]]) -> list[list[bytes]]:
         """The values of the words of each text."""
-        if len(self.values) > _KNOWN:
-            self.numbers, self.values = _Numbers(), []
-        found = [list(map(self.numbers.__getitem__, words)) for words in texts]
-        if self.numbers.fresh:
-            self.values += list(self.compute(self.numbers.fresh))
-            self.numbers.fresh = []
-        return [list(map(self.values.__getitem__, numbers)) for numbers in found]
+        if len(self.known) > _KNOWN:
+            self.known.older = {}
+            self.known = _Values(self.known)
+        found = [list(map(self.known.__getitem__, words)) for words in texts]
+        if self.known.fresh:
+            self.known.update(zip(self.known.fresh, self.compute(self.known.fresh)))
+            self.known.fresh = []
+            found = [list(map(self.known.__getitem__, words)) for words in texts]
+        return found
 
     def joined(self, texts: list[list[str]]) -> list[bytes]:
         """The joined values of the words of each text."""

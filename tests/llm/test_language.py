@@ -31,3 +31,15 @@ def test_odd_rows(spark):
 
 def test_query_on_odd_tables(spark, odd):
     assert queries.language_of_documents(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
+
+
+def test_model_is_sent_as_plain_values(monkeypatch, spark):
+    """Executors may lack this package, so no broadcast may name a class of it."""
+    import pickle
+    sent = []
+    context = type(spark.sparkContext)
+    original = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda self, value: sent.append(pickle.dumps(value)) or original(self, value))
+    rows = spark.createDataFrame([("der und die", "de"), ("the and of", "en")], "text string, lang string")
+    language.identify_language(rows, language.train_language_model(rows)).collect()
+    assert sent and not any(b"hoopscope" in value for value in sent)

@@ -57,6 +57,9 @@ def test_removed_bytes_equal_counting_every_window(spark, monkeypatch, group):
     assert got == plain(texts, 180)
     assert found[0].text is None and found[2].text == "short"
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+    clashing = docs.limit(9).selectExpr("text", "doc_id as key", "'mine' as kept", "1 as `doc`", "2 as `has.text`")
+    rows = repeats.remove_repeats(clashing, 180)
+    assert rows.columns[:5] == clashing.columns and {tuple(r)[2:5] for r in rows.collect()} == {("mine", 1, 2)}
 
 
 def test_query_on_stored_and_odd_tables(spark, small, odd):

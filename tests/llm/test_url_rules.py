@@ -21,10 +21,11 @@ def test_written_rules_and_parts(spark):
 def test_mined_rules_reach_other_hosts(spark):
     # Made-up addresses: German sections are blocked on .com and always hold "shop".
     urls = [f"x://s{i % 7}.com/{'de/shop' if i % 2 else 'fr/news'}/{i}" for i in range(80)] + ["x://s.net/de/shop/1", "x://s.net/fr/news/1", "x://s.net/none"]
-    pages = spark.createDataFrame([(i, u, 0) for i, u in enumerate(urls)], SCHEMA)
+    pages = spark.createDataFrame([(i, u, 0) for i, u in enumerate(urls)], SCHEMA).selectExpr("*", "'mine' as _tokens", "1 as _part")
     labelled = spark.createDataFrame([(u, "block" if "/de/" in u else "allow") for u in urls[:80]], LABELLED)
     found = {r.page_id: r for r in url_rules.judge_urls(pages, queries.URL_RULES, labelled, support=0.1).collect()}
     assert [found[i].verdict for i in (80, 81, 82)] == ["block", "allow", "allow"] and found[80].rule is None
+    assert {(r._tokens, r._part) for r in found.values()} == {("mine", 1)}
 
 
 def test_only_labels_teach(spark):
