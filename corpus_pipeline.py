@@ -13,6 +13,8 @@ from hoopscope.llm import language, queries, repeats, simhash
 from hoopscope.llm.storage import stored
 from hoopscope.sources.tables import read_table
 
+PASSAGE = 200  # bytes from which a string that occurs elsewhere is removed
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without any letter go.
@@ -27,18 +29,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Null texts and texts without words are copies of each other.  Of equal ids
+    any one row stays; a null id stays only where its group has no other.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the 400-byte strings that occur elsewhere."""
-    return (repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without the passages that occur elsewhere; null texts stay null.
+
+    Fifty words of prose take more than ``PASSAGE`` bytes in all but a few cases.
+    """
+    return (repeats.remove_repeats(docs, PASSAGE).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where every piece of every document lies in training sequences of 2048 tokens, with its token ids."""
+    """Where every piece of every document lies in training sequences of 2048 tokens, with its token ids.
+
+    Null texts count as empty; null and repeated ids are kept as they are.
+    """
     return queries.packed(docs)
 
 
