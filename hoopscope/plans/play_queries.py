@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopscope.operators import audit, lineups as lu, plays as pl
+from hoopscope.operators import audit, lineups as lu, plays as pl, sequences
 from hoopscope.plans import clean
 from hoopscope.sources.tables import read_table
 
@@ -85,3 +85,22 @@ def game_final_scores(spark: SparkSession, folder: str) -> DataFrame:
 def play_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per-game quality figures of the stored play-by-play."""
     return audit.play_log_audit(_raw(spark, folder))
+
+
+def _kept(spark: SparkSession, folder: str) -> DataFrame:
+    return _coded(spark, folder).where("kept")
+
+
+def assist_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Who sets up whom: every team's baskets by passer and scorer."""
+    return sequences.assist_network(_kept(spark, folder))
+
+
+def possession_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every possession of every game with its team, points and outcome."""
+    return sequences.possession_log(_kept(spark, folder))
+
+
+def game_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How every game went: lead changes, ties, largest leads and longest scoring runs."""
+    return sequences.game_flow(_kept(spark, folder))
