@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from hoopscope.llm.workers import free_worker_state
+
 # Families of languages by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
     "germanic": ("en", "de", "nl", "af", "sv", "da", "no", "nb", "nn", "is"),
@@ -147,6 +149,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(asdict(model))
 
     def judge(texts: pd.Series) -> pd.DataFrame:
+        free_worker_state()
         plain = shared.value
         model = LanguageModel(plain["size"], Choice(**plain["family"]), {n: Choice(**c) for n, c in plain["members"].items()})
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])

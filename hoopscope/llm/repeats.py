@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from hoopscope.llm.storage import packed_columns, stored, stored_by
+from hoopscope.llm.workers import free_worker_state
 
 STARTS = 32  # window starts, relative to their anchor, that are compared together
 _STEP = 1 << 19
@@ -209,6 +210,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
                       .agg(F.count("*").alias("copies"), F.first("body").alias("body")), "texts", "key")
 
     def anchors(batches):
+        free_worker_state()
         for batch in batches:
             found = [_anchor_hashes(t, _anchor_runs(t, length)[0], length)
                      for t in (b.encode("utf-8", "replace") for b in batch["body"].to_pylist())]
@@ -222,6 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     wanted = listed.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(batches):
+        free_worker_state()
         schema = [("key", pa.binary()), ("piece", pa.binary()), ("core", pa.binary()), ("left", pa.binary()), ("right", pa.binary()),
                   ("starts", pa.list_(pa.int32()))]
         for batch in batches:

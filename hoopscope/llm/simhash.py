@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from hoopscope.llm.components import connected_components, group_labels
 from hoopscope.llm.storage import packed_columns, stored
+from hoopscope.llm.workers import free_worker_state
 
 _STEP = 1 << 16
 LONGEST = 1024  # fingerprints of a posting list that are compared with each other
@@ -43,6 +44,7 @@ def text_fingerprint(text: Column, shingle: int = 3) -> Column:
     """Fingerprint of each text (see ``fingerprint``) as a bigint."""
     @F.arrow_udf("bigint")
     def prints(texts: pa.Array) -> pa.Array:
+        free_worker_state()
         return pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64())
 
     return prints(text)

@@ -21,3 +21,9 @@ def worker_state(key, build: Callable):
     if key not in values:
         values[key] = build()
     return values[key]
+
+
+def free_worker_state() -> None:
+    """Give back what earlier tasks of other kinds left in this Python worker: word caches take hundreds of megabytes."""
+    if _HOLDER in sys.modules:
+        sys.modules[_HOLDER].__dict__.get("values", {}).clear()
