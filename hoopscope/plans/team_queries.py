@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopscope.operators import audit, games, opponents as op, teams as tm
+from hoopscope.operators import adjusted, audit, games, opponents as op, teams as tm
 from hoopscope.plans import clean
 from hoopscope.sources.tables import read_table
 
@@ -107,6 +107,12 @@ def tournament_standings(spark: SparkSession, folder: str) -> DataFrame:
     return games.tournament_standings(audit.game_final_scores(raw), teams)
 
 
+def schedule_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team rated by its score margins and the strength of the opponents it met."""
+    raw, teams = _tables(spark, folder)
+    return adjusted.schedule_adjusted_ratings(audit.game_final_scores(raw), teams)
+
+
 def reconcile_team_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's stored totals against those counted from its play-by-play: missing games and wrong figures."""
     raw, teams = _tables(spark, folder)
