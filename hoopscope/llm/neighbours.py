@@ -23,6 +23,7 @@ class HashForest:
 
     def __init__(self, rows: np.ndarray, reach: float, trees: int):
         self.rows, self.reach, self.trees = rows, reach, trees
+        self.compared = 0  # products computed so far, of a query and a row found for it
         self.planes = np.random.default_rng(17).standard_normal((rows.shape[1] + 1, trees * _BITS))
         rest = np.sqrt(np.maximum(reach ** 2 - (rows ** 2).sum(1), 0))
         hashes = self._hashes(np.column_stack([rows, rest]))
@@ -36,44 +37,60 @@ class HashForest:
     def search(self, queries: np.ndarray, own: np.ndarray, names: np.ndarray, k: int, recall: float):
         """Yield (query, row, score) arrays: the ``k`` best rows found for each query but its ``own`` row.
 
-        Each query descends to its longest matching prefixes and then ascends
-        in all trees at once.  It stops at the depth where rows as near as
-        its k-th best so far would have shown up with probability ``recall``.
+        Each query descends to the longest prefix it shares with any row of a
+        tree and then ascends in all trees at once, bit by bit.  Only rows found
+        on the way are compared with it.  It stops at the depth where rows as
+        near as its k-th best so far would have shown up with probability
+        ``recall``.
         """
         n = len(self.rows)
         hashes = self._hashes(np.column_stack([queries, np.zeros(len(queries))]))
         lengths = np.linalg.norm(queries, axis=1)
         needed = np.log(1 - (1 - recall) ** (1 / self.trees))
-        for q in range(len(queries)):
-            if q % _TOGETHER == 0:  # products of many queries at once; only those of rows found are read
-                scores = queries[q:q + _TOGETHER] @ self.rows.T
-            score, seen = scores[q % _TOGETHER], np.zeros(n, bool)
-            depth = max(0, int(np.log2(max(n * self.trees / (2 * k), 1))))
+        for q, query in enumerate(queries):
+            if q % _TOGETHER == 0:
+                matches = self._matches(hashes[q:q + _TOGETHER])
+            first, last = matches[:, :, :, q % _TOGETHER]
+            # Fewer than k rows, beside the query's own in every tree, decide nothing yet.
+            depth = max(np.flatnonzero((last - first).sum(1) >= k + self.trees), default=0)
+            score, seen, top = np.full(n, -np.inf), np.zeros(n, bool), np.empty(0)
+            if own[q] >= 0:
+                seen[own[q]] = True
             while True:
-                low = hashes[q] >> (_BITS - depth) << (_BITS - depth)
+                here = np.zeros(n, bool)
                 for tree in range(self.trees):
-                    span = np.searchsorted(self.sorted[tree], [low[tree], low[tree] + (1 << (_BITS - depth))])
-                    seen[self.order[tree, span[0]:span[1]]] = True
-                if own[q] >= 0:
-                    seen[own[q]] = False
-                found = np.nonzero(seen)[0]
-                target = 0
-                if len(found) >= k:
-                    bound = np.partition(score[found], -k)[-k]
+                    here[self.order[tree, first[depth, tree]:last[depth, tree]]] = True
+                new = np.flatnonzero(here & ~seen)
+                seen[new] = True
+                score[new] = self.rows[new] @ query
+                self.compared += len(new)
+                top, bound, target = np.concatenate([top, score[new]]), -np.inf, 0
+                if len(top) >= k:
+                    top = np.partition(top, -k)[-k:]
+                    bound = top[0]
                     angle = np.arccos(np.clip(bound / (lengths[q] * self.reach), -1, 1 - 1e-12))
                     target = int(needed / np.log(1 - angle / np.pi))
-                if depth <= target or depth == 0:
+                if depth <= target:
                     break
-                depth = max(target, depth - 2, 0)
-            if len(found) > k:
-                found = found[score[found] >= bound - 1e-9]
-            exact = np.einsum("ij,j->i", self.rows[found], queries[q])
+                depth -= 1
+            found = np.flatnonzero(np.isfinite(score) & (score >= bound - 1e-9))
+            exact = np.einsum("ij,j->i", self.rows[found], query)
             best = np.lexsort((names[found], -exact))[:k]
             yield np.full(len(best), q), found[best], exact[best]
 
+    def _matches(self, hashes: np.ndarray) -> np.ndarray:
+        """First and last place of the rows that share a prefix with each query: by end, depth, tree and query."""
+        places = np.empty((2, _BITS + 1, self.trees, len(hashes)), int)
+        for depth in range(_BITS + 1):
+            low = hashes >> (_BITS - depth) << (_BITS - depth)
+            for tree in range(self.trees):
+                places[0, depth, tree] = np.searchsorted(self.sorted[tree], low[:, tree])
+                places[1, depth, tree] = np.searchsorted(self.sorted[tree], low[:, tree] + (1 << (_BITS - depth)))
+        return places
+
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id",
-                       embedding: str = "embedding", trees: int = 24, recall: float = 0.95,
+                       embedding: str = "embedding", trees: int = 48, recall: float = 0.95,
                        block: int = 16384) -> DataFrame:
     """The ``k`` rows of largest inner product with each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

@@ -45,6 +45,21 @@ def test_neighbours_recall_and_order(spark):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
 
 
+def test_forest_compares_few_rows_of_clustered_vectors():
+    rng = np.random.default_rng(5)
+    rows = np.repeat(rng.standard_normal((100, 48)), 40, axis=0) + 0.15 * rng.standard_normal((4000, 48))
+    forest = neighbours.HashForest(rows, np.linalg.norm(rows, axis=1).max(), 48)
+    asked = np.arange(0, 4000, 20)
+    right = 0
+    for query, found, score in forest.search(rows[asked], asked, np.arange(4000), 10, 0.95):
+        exact = rows @ rows[asked[query[0]]]
+        exact[asked[query[0]]] = -np.inf
+        right += len(set(found) & set(np.argsort(-exact)[:10]))
+        assert np.allclose(score, exact[found])
+    assert right >= 0.95 * 10 * len(asked)
+    assert forest.compared < 0.5 * len(asked) * len(rows)
+
+
 def test_links_of_near_vectors(spark):
     rows = made_up_vectors(3)
     found = {r.vec_id: r for r in near_vectors.near_vector_groups(spark.createDataFrame(rows, SCHEMA), chunk=50).collect()}
