@@ -1,9 +1,9 @@
 """Play-by-play cleaning: captures, order, codes, sides, scores and shooting fouls.
 
-Every step is keyed by game.  After exact copies are combined away, the
-plays are hash-partitioned by ``game_id`` once, in :func:`latest_captures`;
-every later window is partitioned by the game (or by game and period, which
-the same partitioning satisfies), so the cleaning needs no further shuffle.
+Every step is keyed by game.  The plays are hash-partitioned by ``game_id``
+once, in :func:`latest_captures`; every later window is partitioned by the
+game (or by game and period, which the same partitioning satisfies), so the
+cleaning needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,21 @@ from hoopscope.functions.actions import (
 )
 from hoopscope.schemas import RAW_PLAY_COLUMNS
 
+PAGE = ["game_id", "button_idx"]
+# A period page shows at most a few hundred plays; one with more stored rows than this was captured or copied very often.
+CROWDED_PAGE = 10_000
+# Plays that one task sorts and codes, some 600 games.
+ROWS_PER_TASK = 200_000
+
+
+def _dealt_by_game(rows: DataFrame, total: int) -> DataFrame:
+    """Rows hash-partitioned by game, at most about ``ROWS_PER_TASK`` of them to a task."""
+    spark = rows.sparkSession
+    parts = -(-total // ROWS_PER_TASK)
+    if parts <= spark.sparkContext.defaultParallelism:  # as many tasks as cores are enough
+        return rows.repartition("game_id")
+    return rows.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), "game_id")
+
 
 def latest_captures(raw_plays: DataFrame) -> DataFrame:
     """Keep the latest capture of every period page and drop exact repeats.
@@ -25,20 +40,30 @@ def latest_captures(raw_plays: DataFrame) -> DataFrame:
     fetched_at) are copies, so one of each is kept.  Different pages of a
     game may come from different captures.
 
-    Copies are combined away by an aggregate that works on the map side,
-    and each page's newest capture time comes from another map-side
-    aggregate and a semi-join, so neither a huge group of copies nor a game
-    captured many times reaches one task whole.  Only the surviving rows,
-    one capture per page, are hash-partitioned by game; every later
-    per-game step reuses that partitioning.
+    Rows are hash-partitioned by game once, with only the columns that are
+    used later, and every later per-game step reuses that partitioning.  A
+    first look at the page keys counts the rows: it sets how many partitions
+    there are, so that a task's share stays the same however many games
+    there are, and it finds crowded pages.  Their older captures and copies
+    are combined away before the rows are dealt by game, so neither a huge
+    group of copies nor a page captured very often reaches one task whole.
     """
-    # Rows equal in (game_id, button_idx, row_idx, fetched_at) are whole
-    # copies, so distinct rows are distinct keys; grouping on every column
-    # keeps the aggregate a hash aggregate with no value buffer.
-    distinct_rows = raw_plays.select(*RAW_PLAY_COLUMNS).distinct()
-    newest = distinct_rows.groupBy("game_id", "button_idx").agg(F.max("fetched_at").alias("fetched_at"))
-    latest = distinct_rows.join(newest, ["game_id", "button_idx", "fetched_at"], "left_semi")
-    return latest.select(*RAW_PLAY_COLUMNS).repartition("game_id")
+    rows = raw_plays.select(*RAW_PLAY_COLUMNS).dropna(subset=[*PAGE, "fetched_at"])
+    pages = rows.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("_rows"), F.max("fetched_at").alias("_newest"))
+    total, largest = pages.agg(F.sum("_rows"), F.max("_rows")).first()
+    if (largest or 0) > CROWDED_PAGE:
+        crowded = F.broadcast(pages.where(F.col("_rows") > CROWDED_PAGE).drop("_rows"))
+        combined = (rows.join(crowded, PAGE).where(F.col("fetched_at") == F.col("_newest"))
+                    .select(*RAW_PLAY_COLUMNS).distinct())
+        rows = rows.join(crowded, PAGE, "left_anti").unionByName(combined)
+    by_game = _dealt_by_game(rows, total or 0)
+    # Newest capture first, copies side by side: one sort serves both tests.
+    page = Window.partitionBy(*PAGE).orderBy(F.desc("fetched_at"), "row_idx")
+    row = F.struct("fetched_at", "row_idx")
+    return (by_game.withColumns({
+        "_newest": F.first("fetched_at").over(page.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_copy": F.lag(row).over(page).eqNullSafe(row)})
+        .where((F.col("fetched_at") == F.col("_newest")) & ~F.col("_copy")).select(*RAW_PLAY_COLUMNS))
 
 
 def _actor(player: Column) -> Column:
