@@ -1,9 +1,11 @@
 """CSV interchange files: box-score tables and per-game play logs, written and read back."""
 
+import datetime as dt
 import glob
 import os
 
-from hoopscope.schemas import OPPONENT_BOX, PLAYER_BOX, TEAM_BOX
+from hoopscope.plans.file_queries import write_clean_logs, write_game_logs
+from hoopscope.schemas import OPPONENT_BOX, PLAYER_BOX, RAW_PLAYS, TEAM_BOX
 from hoopscope.sources import files
 
 
@@ -71,3 +73,21 @@ def test_play_logs_one_file_per_game(spark, tmp_path):
     assert len(back) == 5
     assert {(r.team_a, r.team_b) for r in back} == {("Lions", "Tigers-B")}
     assert all(r.homeplayer5 is None for r in back)
+
+
+def test_play_logs_move_rows_once(spark, tmp_path, capsys):
+    # Made-up plays of one game, with a comma, a quote and an empty name.
+    plays = spark.createDataFrame([
+        ("T1", "g1", 0, n, "Lions", "Tigers", "1er Cuarto", "10:00", player, "Foul", "Lions", "", "", dt.datetime(2025, 3, 1))
+        for n, player in enumerate(('SMITH, "JR"', None, "ZED"))], RAW_PLAYS)
+    titles = spark.createDataFrame([("T1", "g1", "Lions vs Tigers")], "tournament_id string, game_id string, title string")
+    write_clean_logs(plays, titles, str(tmp_path / "shown")).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan and "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
+    written = {r.kind: r for r in write_game_logs(plays, titles, str(tmp_path / "logs")).collect()}
+    assert {k: (r.file_name, r.rows) for k, r in written.items()} == {
+        "raw": ("Lions_vs_Tigers.csv", 3), "clean": ("Lions_vs_Tigers.csv", 3)}
+    with open(written["raw"].path, encoding="utf-8", newline="") as f:
+        assert f.read().split("\n")[1:] == [
+            'Lions,Tigers,1er Cuarto,10:00,"SMITH, ""JR""",Foul,Lions,,', "Lions,Tigers,1er Cuarto,10:00,,Foul,Lions,,",
+            "Lions,Tigers,1er Cuarto,10:00,ZED,Foul,Lions,,", ""]
