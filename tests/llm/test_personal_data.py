@@ -68,6 +68,25 @@ def test_spans_that_patterns_miss(tagger):
     assert tagger.decode(["", " "]) == [[], []]
 
 
+def test_whole_texts_are_gone_through():
+    class Marker:
+        """Marks every made-up spelt-out address."""
+        def decode(self, texts):
+            return [[("email", *m.span()) for m in re.finditer(r"\bme@?[0-9]+ ?(?:at|@) home\.example", text)] for text in texts]
+
+    wanted = [f"me{n} {'@' if n % 2 else 'at'} home.example" for n in range(400)]
+    text = " ".join(f"plain words {'x' * (n % 50)} {address}" for n, address in enumerate(wanted)) + " " + "y" * 2000
+    (found,) = pd_.find_spans([text], Marker())
+    assert [text[a:b] for _, a, b, _ in found] == wanted
+
+
+def test_unlabelled_stretches_hold_nothing(tagger, monkeypatch):
+    texts = [" ".join(text for text, _ in pd_.example_texts(60, seed)) for seed in range(20, 40)]
+    found = pd_.find_spans(texts, tagger)
+    monkeypatch.setattr(pd_, "_can_hold_spans", lambda text: True)
+    assert found == pd_.find_spans(texts, tagger) and any(not s[3] for spans in found for s in spans)
+
+
 def test_empty_training_table(spark):
     nothing = pd_.train_tagger(spark.createDataFrame([], "text string, spans array<struct<kind:string,start:int,end:int>>"))
     assert pd_.find_spans(["mail a@b.example now"], nothing) == [[("email", 5, 16, True)]]
