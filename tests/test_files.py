@@ -91,3 +91,10 @@ def test_play_logs_move_rows_once(spark, tmp_path, capsys):
         assert f.read().split("\n")[1:] == [
             'Lions,Tigers,1er Cuarto,10:00,"SMITH, ""JR""",Foul,Lions,,', "Lions,Tigers,1er Cuarto,10:00,,Foul,Lions,,",
             "Lions,Tigers,1er Cuarto,10:00,ZED,Foul,Lions,,", ""]
+
+
+def test_one_file_per_small_tournament(spark, tmp_path):
+    # Made-up players of two tournaments, spread over eight tasks.
+    players = spark.createDataFrame([(f"T{n % 2}", "Lions", f"P{n}", 1, 1, "10:00", *range(18)) for n in range(64)], PLAYER_BOX)
+    assert files.write_box_scores(players.repartition(8), str(tmp_path / "player"), "player")
+    assert len(glob.glob(str(tmp_path / "player" / "tournament_id=*" / "*.csv"))) == 2
