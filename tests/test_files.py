@@ -4,9 +4,12 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from hoopscope.plans.file_queries import write_clean_logs, write_game_logs
 from hoopscope.schemas import OPPONENT_BOX, PLAYER_BOX, RAW_PLAYS, TEAM_BOX
 from hoopscope.sources import files
+from hoopscope.sources.tables import spread_by_tournament
 
 
 def _player_rows():
@@ -98,3 +101,10 @@ def test_one_file_per_small_tournament(spark, tmp_path):
     players = spark.createDataFrame([(f"T{n % 2}", "Lions", f"P{n}", 1, 1, "10:00", *range(18)) for n in range(64)], PLAYER_BOX)
     assert files.write_box_scores(players.repartition(8), str(tmp_path / "player"), "player")
     assert len(glob.glob(str(tmp_path / "player" / "tournament_id=*" / "*.csv"))) == 2
+
+
+def test_box_score_files_are_written_by_all_tasks(spark):
+    # Made-up teams of many tournaments, so few bytes that they would fit into one task.
+    teams = spark.range(40).select(F.concat(F.lit("T"), "id").alias("tournament_id"))
+    tasks = spread_by_tournament(teams).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
