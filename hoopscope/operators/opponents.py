@@ -32,22 +32,25 @@ def game_participants(plays: DataFrame, team_box: DataFrame) -> DataFrame:
         "tournament_id", "game_id", "team_name", "role")
 
 
+def with_participants(plays: DataFrame, participants: DataFrame) -> DataFrame:
+    """Adds ``participants``, the team names of each play's game, to every play of a game that has any.
+
+    Plays lie dealt by game.  The participants are gathered by game and joined
+    by it alone, so no play moves.
+    """
+    teams = participants.groupBy("game_id").agg(F.collect_list(F.struct("tournament_id", "team_name")).alias("_teams"))
+    own = F.filter("_teams", lambda t: t["tournament_id"] == F.col("tournament_id"))
+    return plays.join(teams, "game_id").select(*plays.columns, own["team_name"].alias("participants"))
+
+
 def _against(plays: DataFrame, participants: DataFrame) -> DataFrame:
     """Join plays of a game to each participant the play was made against.
 
     A play counts against a team unless its side names that team; a NULL
-    side, or one naming neither team, counts against both.  The join key is
-    the game alone, which the plays are already partitioned by.
+    side, or one naming neither team, counts against both.
     """
-    p = participants.select(
-        F.col("game_id").alias("_p_game"), F.col("tournament_id").alias("_p_tournament"),
-        "team_name")
-    cond = (
-        (F.col("game_id") == F.col("_p_game"))
-        & (F.col("tournament_id") == F.col("_p_tournament"))
-        & ~F.col("side").eqNullSafe(F.col("team_name"))
-    )
-    return plays.join(p, cond, "inner").drop("_p_game", "_p_tournament")
+    facing = F.filter("participants", lambda team: ~F.col("side").eqNullSafe(team))
+    return with_participants(plays, participants).select(*plays.columns, F.explode(facing).alias("team_name"))
 
 
 def plays_against(clean: DataFrame, participants: DataFrame) -> DataFrame:
@@ -102,6 +105,14 @@ def performance_index(opponent_box: DataFrame) -> DataFrame:
     )
 
 
+def _newest(per_capture: DataFrame) -> DataFrame:
+    """Rows of the newest capture of every page, without ``fetched_at``."""
+    page = Window.partitionBy("game_id", "button_idx")
+    return (per_capture.withColumn("_latest", F.max("fetched_at").over(page))
+            .where(F.col("fetched_at") == F.col("_latest"))
+            .drop("_latest", "fetched_at"))
+
+
 def latest_page_counts(raw_plays: DataFrame, *by: str) -> DataFrame:
     """Plays per latest page capture, side and action code (and ``by``), straight from raw rows.
 
@@ -120,10 +131,16 @@ def latest_page_counts(raw_plays: DataFrame, *by: str) -> DataFrame:
                  "action_code", *by)
         .agg(F.size(F.collect_set("row_idx")).cast("bigint").alias("n"))
     )
-    page = Window.partitionBy("game_id", "button_idx")
-    return (per_capture.withColumn("_latest", F.max("fetched_at").over(page))
-            .where(F.col("fetched_at") == F.col("_latest"))
-            .drop("_latest", "fetched_at"))
+    return _newest(per_capture)
+
+
+def latest_page_teams(raw_plays: DataFrame) -> DataFrame:
+    """Team names on the latest capture of every page, straight from raw rows.
+
+    One row per page (more where a capture shows several pairs of names) is
+    all that ``game_participants`` needs, and all that moves between tasks.
+    """
+    return _newest(raw_plays.select("tournament_id", "game_id", "button_idx", "fetched_at", "local", "visitor").distinct())
 
 
 def opponent_box_from_page_counts(counts: DataFrame, team_box: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def write_clean_plays(raw_plays: DataFrame, team_box: DataFrame, out: str) -> St
     writes = [
         by_tournament(plays).sortWithinPartitions("tournament_id", "game_id", "seq")
         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tournament_id"),
-        spread_by_tournament(op.game_participants(op.latest_page_counts(raw_plays), team_box))
+        spread_by_tournament(op.game_participants(op.latest_page_teams(raw_plays), team_box))
         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tournament_id"),
     ]
     # The two writes are independent jobs; submitted together, the small one

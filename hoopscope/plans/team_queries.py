@@ -41,13 +41,13 @@ def _team_stats(spark: SparkSession, folder: str) -> DataFrame:
 def game_participants(spark: SparkSession, folder: str) -> DataFrame:
     """The two listed teams of every game, from the team names of its latest page captures."""
     raw, teams = _tables(spark, folder)
-    return op.game_participants(op.latest_page_counts(raw), teams)
+    return op.game_participants(op.latest_page_teams(raw), teams)
 
 
 def plays_against(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant with the kept plays its opponents made."""
     raw, teams = _tables(spark, folder)
-    participants = op.game_participants(op.latest_page_counts(raw), teams)
+    participants = op.game_participants(op.latest_page_teams(raw), teams)
     return op.plays_against(clean.coded_plays(raw).where("kept"), participants)
 
 
