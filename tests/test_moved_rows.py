@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from hoopscope.operators import opponents as op
+from hoopscope.operators import on_court, opponents as op
 from hoopscope.operators.plays import code_plays, latest_captures
 from hoopscope.schemas import RAW_PLAYS
 
@@ -39,3 +40,12 @@ def test_participants_move_no_play(plays, teams, capsys):
     against.hint("merge").explain()
     # One for the plays, at most one for the few participants.
     assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 2
+
+
+def test_clocks_are_read_without_moving_a_play(plays, capsys):
+    coded = on_court.with_seconds(code_plays(latest_captures(plays)), F.col("kept"))
+    # The newer row has no clock, so the older one stands for its own time and all that is left.
+    assert [r.seconds for r in coded.orderBy("seq").collect()] == [600, None]
+    capsys.readouterr()
+    coded.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
