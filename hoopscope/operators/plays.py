@@ -19,8 +19,9 @@ from hoopscope.schemas import RAW_PLAY_COLUMNS
 PAGE = ["game_id", "button_idx"]
 # A period page shows at most a few hundred plays; one with more stored rows than this was captured or copied very often.
 CROWDED_PAGE = 10_000
-# Plays that one task sorts and codes, some 600 games.
-ROWS_PER_TASK = 200_000
+# The most plays that one task sorts and codes, some 4000 games.  More and smaller tasks would cost memory, not save it:
+# up to 200 partitions Spark streams the rows it deals straight into files, above that it first gathers a whole split.
+ROWS_PER_TASK = 1_500_000
 
 
 def _dealt_by_game(rows: DataFrame, total: int) -> DataFrame:

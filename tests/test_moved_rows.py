@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopscope.operators import on_court, opponents as op
-from hoopscope.operators.plays import code_plays, latest_captures
+from hoopscope.operators.plays import _dealt_by_game, code_plays, latest_captures
 from hoopscope.schemas import RAW_PLAYS
 
 
@@ -49,3 +49,8 @@ def test_clocks_are_read_without_moving_a_play(plays, capsys):
     capsys.readouterr()
     coded.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_many_plays_are_streamed_into_files(plays):
+    # Above 200 partitions a task would hold all rows it deals in memory.
+    assert 100 < _dealt_by_game(plays, 250_000_000).rdd.getNumPartitions() <= 200
