@@ -73,13 +73,15 @@ def possession_log(kept: DataFrame) -> DataFrame:
 
 def _longest_run(plays: DataFrame, own: str, other: str, name: str) -> DataFrame:
     """Adds how much ``own`` has risen, at each play, since its lowest value while ``other`` stood still."""
-    stretch, began = f"_{name}_stretch", f"_{name}_low"
+    stretch, low = f"_{name}_stretch", f"_{name}_low"
     changed = F.when(F.col(other) != F.lag(other, 1, 0).over(_game()), 1).otherwise(0)
     plays = plays.withColumn(f"_{name}_changed", changed).withColumn(stretch, F.sum(f"_{name}_changed").over(_so_far()))
-    since = Window.partitionBy("game_id", stretch).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Stretches are numbered upwards, so the greatest pair so far holds the current stretch and its lowest value.
+    # That needs no order but the game's own, while a window per stretch would sort all plays again.
+    since = -F.max(F.struct(F.col(stretch).alias("stretch"), (-F.col(own)).alias("below"))).over(_so_far())["below"]
     # The first stretch starts at nil, before the first play.
-    low = F.when(F.col(stretch) == 0, F.least(F.min(own).over(since), F.lit(0))).otherwise(F.min(own).over(since))
-    return plays.withColumn(began, low).withColumn(name, F.col(own) - F.col(began))
+    plays = plays.withColumn(low, F.when(F.col(stretch) == 0, F.least(since, F.lit(0))).otherwise(since))
+    return plays.withColumn(name, F.col(own) - F.col(low))
 
 
 def game_flow(kept: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""How often plays move between tasks: once, dealt by game, whatever is looked up for them."""
+"""How often plays move between tasks and are sorted there: once, dealt by game, whatever is looked up for them."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from hoopscope.operators import on_court, opponents as op
+from hoopscope.operators import on_court, opponents as op, sequences
 from hoopscope.operators.plays import _dealt_by_game, code_plays, latest_captures
 from hoopscope.schemas import RAW_PLAYS
 
@@ -54,3 +54,9 @@ def test_clocks_are_read_without_moving_a_play(plays, capsys):
 def test_many_plays_are_streamed_into_files(plays):
     # Above 200 partitions a task would hold all rows it deals in memory.
     assert 100 < _dealt_by_game(plays, 250_000_000).rdd.getNumPartitions() <= 200
+
+
+def test_scoring_runs_need_no_order_of_their_own(plays, capsys):
+    sequences.game_flow(code_plays(latest_captures(plays)).where("kept")).explain()
+    # Captures, period labels, the order of play, and the numbers that order gave.
+    assert capsys.readouterr().out.count("Sort [") == 4
