@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from hoopscope.operators import on_court, opponents as op, sequences
+from hoopscope.operators import adjusted, on_court, opponents as op, sequences
 from hoopscope.operators.plays import _dealt_by_game, code_plays, latest_captures
 from hoopscope.schemas import RAW_PLAYS
 
@@ -60,3 +60,15 @@ def test_scoring_runs_need_no_order_of_their_own(plays, capsys):
     sequences.game_flow(code_plays(latest_captures(plays)).where("kept")).explain()
     # Captures, period labels, the order of play, and the numbers that order gave.
     assert capsys.readouterr().out.count("Sort [") == 4
+
+
+def test_pairs_of_players_are_never_moved(spark, capsys):
+    made_up = spark.sql("""SELECT 'T' tournament_id, 'Lions' local, 'Tigers' visitor, 'Lions' side, '2PM' action_code,
+                           array('ANNA', 'BEA') home_on, array('CARLA') away_on""")
+    teams = spark.sql("SELECT 'T' tournament_id, explode(array('Lions', 'Tigers')) team_name")
+    impact = adjusted.adjusted_player_impact(made_up, teams)
+    assert sorted((r.player, r.n_plays) for r in impact.collect()) == [("ANNA", 1), ("BEA", 1), ("CARLA", 1)]
+    capsys.readouterr()
+    impact.explain()
+    # One to count who was on court together, one to gather these counts by tournament.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
